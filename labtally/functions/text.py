@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Dash characters that read as a hyphen in lab names: U+2010 to U+2015 and U+2212.
 _DASHES = "‐‑‒–—―−"
@@ -35,12 +36,12 @@ def _normalise(value):
     return text.casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _casefold_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalise_udf(s: pd.Series) -> pd.Series:
     return s.map(_normalise, na_action="ignore")
 
