@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.functions.time import as_of_literal, days_between, month_start, to_epoch_seconds
+from labtally.functions.time import as_of_literal, days_between, month_start
 from labtally.operators.facts import counted_rows, counted_rows_in_window
 from labtally.spec import Catalogue
 
@@ -171,20 +171,28 @@ SESSION_GAP_SECONDS = 2 * 3600
 
 def reservation_sessions(reservations: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per ``(site, email)``: a new one starts after a gap longer than
-    ``gap_seconds`` between consecutive start times (equal times never split).
-
-    Distinct start times are bucketed by ``gap_seconds``; the previous time of
-    a bucket's first row can only be in the bucket before it, and the start of
-    the session that runs into a bucket is carried by a running maximum over
-    one summary row per bucket.
-    """
+    ``gap_seconds`` between consecutive start times (equal times never split)."""
     times = (
         reservations.where(F.col("email").isNotNull() & F.col("start_ts").isNotNull())
         .groupBy("site", "email", "start_ts")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_sec", to_epoch_seconds(F.col("start_ts")))
-        .withColumn("_us", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("start_ts")))
-        .withColumn("_b", F.floor(F.col("_sec") / F.lit(gap_seconds)))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return sessions_from_times(times, gap_seconds)
+
+
+def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions from distinct start times with row counts (``site, email,
+    start_ts, rows``).
+
+    Times are bucketed by ``gap_seconds``; the previous time of a bucket's
+    first row can only be in the bucket before it, and the start of the
+    session that runs into a bucket is carried by a running maximum over one
+    summary row per bucket.  No task ever orders one person's whole history.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    times = (
+        times.withColumn("_us", F.timestamp_diff("MICROSECOND", epoch, F.col("start_ts")))
+        .withColumn("_b", F.floor(F.col("_us") / F.lit(gap_seconds * 1_000_000)))
     )
     in_bucket = Window.partitionBy("site", "email", "_b").orderBy("_us")
     bucket_max = times.groupBy("site", "email", "_b").agg(F.max("_us").alias("_prev_bucket_max")).withColumn(
@@ -214,5 +222,5 @@ def reservation_sessions(reservations: DataFrame, gap_seconds: int = SESSION_GAP
         "session_start", F.coalesce(F.col("_start_in"), F.col("_carry"))
     )
     return sessions.groupBy("site", "email", "session_start").agg(
-        F.max("start_ts").alias("session_end"), F.sum("_n").cast("long").alias("reservations")
+        F.max("start_ts").alias("session_end"), F.sum("rows").cast("long").alias("reservations")
     )

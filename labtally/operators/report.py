@@ -126,6 +126,13 @@ def usage_report(
     Links never cross sites: both joins include ``site``.
     """
     activity = email_activity(reservations, catalogue, as_of, months)
+    return report_from_activity(activity, roster, catalogue, regions)
+
+
+def report_from_activity(
+    activity: DataFrame, roster: DataFrame, catalogue: Catalogue, regions: list[str]
+) -> DataFrame:
+    """Site report rows from per-``(site, email)`` figures (see ``email_activity``)."""
     pooled = figures_by_name(activity, roster.where(F.col("email").isNotNull()), catalogue)
     rows = region_rows(roster, regions)
     joined = rows.join(
