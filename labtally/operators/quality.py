@@ -302,3 +302,16 @@ def catalog_lab_usage(
         F.coalesce("window_rows", F.lit(0)).cast("long").alias("window_rows"),
         "last_start",
     )
+
+
+def export_trend_by_site(parsed_exports: DataFrame) -> DataFrame:
+    """Per stored export: distinct lines, valid lines, their reservations,
+    active lines and distinct names (from ``parse_exports`` output)."""
+    valid = F.col("problem").isNull()
+    return parsed_exports.groupBy("site", "exported_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(valid, F.lit(1))).alias("valid_lines"),
+        F.coalesce(F.sum(F.when(valid, F.col("total_count"))), F.lit(0)).cast("long").alias("total_count"),
+        F.count(F.when(valid & (F.col("total_count") > 0), F.lit(1))).alias("active_lines"),
+        F.count_distinct(F.when(valid, F.col("user_name"))).alias("distinct_names"),
+    )

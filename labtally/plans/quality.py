@@ -108,6 +108,16 @@ def catalog_lab_usage(
     return ops.catalog_lab_usage(i.reservations, i.lab_catalog, Catalogue.from_frame(i.lab_catalog), as_of, months)
 
 
+def export_trend_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, valid lines, people and reservations per stored remote export."""
+    from labtally.sources.exports import parse_exports
+    from labtally.sources.tables import read_table
+
+    i = load_inputs(spark, tables_dir)
+    parsed = parse_exports(read_table(spark, tables_dir, "site_report_exports"), Catalogue.from_frame(i.lab_catalog))
+    return ops.export_trend_by_site(parsed)
+
+
 _PARAMS = f"""params AS (SELECT {REPORT_AS_OF_SQL} - INTERVAL 6 MONTH AS lo, {REPORT_AS_OF_SQL} AS hi)"""
 _PRESET = "(SELECT region FROM region_presets WHERE preset_code = 3)"
 
@@ -197,3 +207,16 @@ GROUP BY c.lab_name, c.category_key"""
 ROSTER_VALIDATION_SQL = """SELECT *, CASE WHEN email IS NULL OR regexp_full_match(email, '\\s*') THEN 'missing_email'
        WHEN full_name IS NULL OR regexp_full_match(full_name, '\\s*') THEN 'missing_name' END AS problem
 FROM employees"""
+
+def _export_trend_sql() -> str:
+    from labtally.plans.reports import _EXPORT_LINES
+
+    return f"""WITH {_EXPORT_LINES}
+SELECT c.site, c.exported_at, count(*) AS lines, count(*) FILTER (WHERE c.valid) AS valid_lines,
+       coalesce(sum(CAST(c.total_raw AS BIGINT)) FILTER (WHERE c.valid), 0) AS total_count,
+       count(*) FILTER (WHERE c.valid AND CAST(c.total_raw AS BIGINT) > 0) AS active_lines,
+       count(DISTINCT c.user_name) FILTER (WHERE c.valid) AS distinct_names
+FROM checked c GROUP BY c.site, c.exported_at"""
+
+
+EXPORT_TREND_BY_SITE_SQL = _export_trend_sql()

@@ -86,6 +86,14 @@ def _minus_one_month(spark: SparkSession, as_of: datetime) -> datetime:
     return spark.range(1).select(subtract_months(as_of_literal(as_of), 1).alias("t")).first().t
 
 
+def manager_chain_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reservation totals rolled up every management chain of the consolidated report."""
+    from labtally.operators.hierarchy import manager_chain_rollup as rollup
+
+    report, _ = consolidated(spark, tables_dir)
+    return rollup(report)
+
+
 def approx_usage_quantiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of totals per region."""
     report, _ = consolidated(spark, tables_dir)
