@@ -294,3 +294,30 @@ SELECT r.email, r.full_name AS user_name, r.manager, r.region, r.location,
        coalesce(f.total_count, 0) AS total_count,
        {per_category("coalesce(f.{k}_count, 0) AS {k}_count, f.{k}_last")}
 FROM report_rows r LEFT JOIN figures f ON r.email = f.email"""
+
+
+def consolidated_report_without_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated report with the region column left out."""
+    return multi_site_usage_report(spark, tables_dir, include_region=False)
+
+
+def report_display_headers(spark: SparkSession, tables_dir: str, include_region: bool = True) -> DataFrame:
+    """Position (from 1) and display label of every column of the consolidated CSV.
+
+    Labels repeat (every date column reads ``Last Reservation``), so they are
+    returned as rows rather than as column names.
+    """
+    catalogue = Catalogue.from_frame(read_table(spark, tables_dir, "lab_catalog"))
+    labels = catalogue.display_headers(include_region)
+    return spark.createDataFrame(list(enumerate(labels, start=1)), "position int, label string")
+
+
+CONSOLIDATED_REPORT_WITHOUT_REGION_SQL = f"""SELECT * EXCLUDE (region) FROM ({MULTI_SITE_USAGE_REPORT_SQL})"""
+
+STORED_REPORT_QUARANTINE_SQL = f"""WITH {_EXPORT_LINES}
+SELECT site, exported_at, line_no,
+  CASE WHEN width IS DISTINCT FROM 25 THEN 'field_count'
+       WHEN NOT (regexp_full_match(coalesce(total_raw, ''), '[0-9]+')
+                 AND {per_category("regexp_full_match(coalesce({k}_raw, ''), '[0-9]+')", sep=" AND ")}) THEN 'bad_count'
+       ELSE 'bad_date' END AS problem
+FROM checked WHERE NOT valid"""
