@@ -106,9 +106,12 @@ def zero_fill(report: DataFrame, catalogue: Catalogue) -> DataFrame:
 def region_rows(roster: DataFrame, regions: list[str], region: Column | None = None) -> DataFrame:
     """Distinct ``(site, full_name, manager, region, location)`` in the region set."""
     region = F.col("region") if region is None else region
+    # Hash-partitioning on the join keys also satisfies the distinct, so the
+    # later join by (site, full_name) needs no second shuffle.
     return (
         roster.where(region.isin(regions))
         .select("site", "full_name", "manager", "region", "location")
+        .repartition("site", "full_name")
         .distinct()
     )
 
