@@ -29,23 +29,34 @@ def _norm_email(c):
 def unmatched_reservations(reservations: DataFrame, employees: DataFrame) -> DataFrame:
     """Reservations whose email reaches no roster row at their own site, with why:
     ``null_email``, ``near_match`` (equal after trimming and lower-casing),
-    ``on_other_site`` (listed exactly, but only at other sites) or ``not_on_roster``."""
+    ``on_other_site`` (listed exactly, but only at other sites) or ``not_on_roster``.
+
+    Unmatched keys are found on distinct ``(site, email)`` pairs first; the
+    facts then only meet that small key set, so matched traffic (including a
+    hot shared account) is never shuffled against the roster.
+    """
     emails = employees.where(F.col("email").isNotNull()).select("site", "email").distinct()
-    unmatched = reservations.join(emails, ["site", "email"], "left_anti")
+    fact_keys = reservations.where(F.col("email").isNotNull()).select("site", "email").distinct()
+    missing = fact_keys.join(emails, ["site", "email"], "left_anti")
     near = emails.select("site", _norm_email(F.col("email")).alias("_norm")).distinct().withColumn("_near", F.lit(True))
     elsewhere = emails.select("email").distinct().withColumn("_elsewhere", F.lit(True))
-    flagged = (
-        unmatched.withColumn("_norm", _norm_email(F.col("email")))
+    reasons = (
+        missing.withColumn("_norm", _norm_email(F.col("email")))
         .join(near, ["site", "_norm"], "left")
         .join(elsewhere, ["email"], "left")
+        .select(
+            "site",
+            "email",
+            F.when(F.col("_near"), F.lit("near_match"))
+            .when(F.col("_elsewhere"), F.lit("on_other_site"))
+            .otherwise(F.lit("not_on_roster"))
+            .alias("reason"),
+        )
     )
-    reason = (
-        F.when(F.col("email").isNull(), F.lit("null_email"))
-        .when(F.col("_near"), F.lit("near_match"))
-        .when(F.col("_elsewhere"), F.lit("on_other_site"))
-        .otherwise(F.lit("not_on_roster"))
-    )
-    return flagged.select("reservation_id", "site", "email", "extracted_at", "start_ts", reason.alias("reason"))
+    cols = ["reservation_id", "site", "email", "extracted_at", "start_ts"]
+    keyed = reservations.where(F.col("email").isNotNull()).join(reasons, ["site", "email"], "inner").select(*cols, "reason")
+    no_email = reservations.where(F.col("email").isNull()).select(*cols, F.lit("null_email").alias("reason"))
+    return keyed.unionByName(no_email)
 
 
 def namesake_groups(employees: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ silently different report.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,26 +205,6 @@ class Catalogue:
         return out
 
 
-@dataclass(frozen=True)
-class ReportSettings:
-    """When and over what the report runs.
-
-    ``as_of`` is the report time; it is cut to whole seconds.  ``months`` is
-    the trailing window length in calendar months and ``preset`` picks the
-    region set from the region preset table.
-    """
-
-    as_of: datetime
-    months: int = DEFAULT_MONTHS
-    preset: int = DEFAULT_PRESET
-    include_region: bool = True
-
-    def __post_init__(self):
-        object.__setattr__(self, "as_of", self.as_of.replace(microsecond=0))
-        if self.months < 0:
-            raise ValueError("months must not be negative")
-
-
 def preset_regions(region_presets: DataFrame, preset: int) -> list[str]:
     """Regions of one preset, gathered on the driver after a size check."""
     rows = (
