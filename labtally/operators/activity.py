@@ -184,31 +184,40 @@ def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     """Sessions from distinct start times with row counts (``site, email,
     start_ts, rows``).
 
-    Times are bucketed by ``gap_seconds``; the previous time of a bucket's
-    first row can only be in the bucket before it, and the start of the
-    session that runs into a bucket is carried by a running maximum over one
-    summary row per bucket.  No task ever orders one person's whole history.
+    Times are bucketed by ``gap_seconds``.  Every time is also copied into the
+    next bucket as context, so ordering one bucket gives each time its
+    predecessor (which is in the same or the previous bucket, or more than a
+    gap away).  The start of a session that runs into a bucket from earlier
+    ones is carried by a running maximum over one summary row per bucket.
+    No task ever orders one person's whole history.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    times = (
-        times.withColumn("_us", F.timestamp_diff("MICROSECOND", epoch, F.col("start_ts")))
-        .withColumn("_b", F.floor(F.col("_us") / F.lit(gap_seconds * 1_000_000)))
-    )
-    in_bucket = Window.partitionBy("site", "email", "_b").orderBy("_us")
-    bucket_max = times.groupBy("site", "email", "_b").agg(F.max("_us").alias("_prev_bucket_max")).withColumn(
-        "_b", F.col("_b") + F.lit(1)
-    )
+    us = F.timestamp_diff("MICROSECOND", epoch, F.col("start_ts"))
+    bucket = F.floor(us / F.lit(gap_seconds * 1_000_000))
+    placed = times.select(
+        "site",
+        "email",
+        "start_ts",
+        "rows",
+        us.alias("_us"),
+        F.explode(
+            F.array(
+                F.struct(bucket.alias("b"), F.lit(False).alias("ctx")),
+                F.struct((bucket + 1).alias("b"), F.lit(True).alias("ctx")),
+            )
+        ).alias("_p"),
+    ).select("site", "email", "start_ts", "rows", "_us", F.col("_p.b").alias("_b"), F.col("_p.ctx").alias("_ctx"))
+    in_bucket = Window.partitionBy("site", "email", "_b").orderBy("_us", F.col("_ctx").desc())
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap_us = F.lit(gap_seconds * 1_000_000)
-    flagged = (
-        times.withColumn("_prev_in", F.lag("_us").over(in_bucket))
-        .join(bucket_max, ["site", "email", "_b"], "left")
-        .withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_max")))
-        .withColumn("_starts", F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) > gap_us))
+    prev = F.lag("_us").over(in_bucket)
+    flagged = placed.withColumn("_starts", ~F.col("_ctx") & (prev.isNull() | ((F.col("_us") - prev) > gap_us)))
+    own = (
+        flagged.withColumn("_start_in", F.max(F.when(F.col("_starts"), F.col("start_ts"))).over(upto))
+        .where(~F.col("_ctx"))
     )
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = flagged.withColumn("_start_in", F.max(F.when(F.col("_starts"), F.col("start_ts"))).over(upto))
     carry = (
-        flagged.groupBy("site", "email", "_b")
+        own.groupBy("site", "email", "_b")
         .agg(F.max(F.when(F.col("_starts"), F.col("start_ts"))).alias("_last_start"))
         .withColumn(
             "_carry",
@@ -218,7 +227,7 @@ def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         )
         .select("site", "email", "_b", "_carry")
     )
-    sessions = with_local.join(carry, ["site", "email", "_b"]).withColumn(
+    sessions = own.join(carry, ["site", "email", "_b"]).withColumn(
         "session_start", F.coalesce(F.col("_start_in"), F.col("_carry"))
     )
     return sessions.groupBy("site", "email", "session_start").agg(
