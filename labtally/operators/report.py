@@ -252,3 +252,45 @@ def _folded_catalogue(catalogue: Catalogue) -> Catalogue:
             for c in catalogue.categories
         )
     )
+
+
+def activity_at_times(
+    reservations: DataFrame,
+    catalogue: Catalogue,
+    report_times: list[datetime],
+    months: int,
+) -> DataFrame:
+    """``email_activity`` for several report times in two passes over the facts.
+
+    Counted rows are expanded into only the report times whose window holds
+    them (at most ``len(report_times)`` copies, usually far fewer) and
+    aggregated per ``(site, email, report_time)``; all-time last dates do not
+    depend on the report time and are aggregated once per ``(site, email)``.
+    Returns the ``email_activity`` columns plus ``report_time``.
+    """
+    from labtally.functions.time import as_of_literal, subtract_months
+
+    times = F.array(*[as_of_literal(t) for t in report_times])
+    start = F.col("start_ts")
+    holding = F.filter(times, lambda t: (start >= subtract_months(t, months)) & (start <= t))
+    cat = catalogue.category_of(F.col("lab"))
+    facts = reservations.where(F.col("email").isNotNull())
+    counts = (
+        facts.where(F.col("vm_name").isNotNull() & start.isNotNull())
+        .select("site", "email", cat.alias("_cat"), F.explode(holding).alias("report_time"))
+        .groupBy("site", "email", "report_time")
+        .agg(
+            F.count(F.lit(1)).alias("total_count"),
+            *[F.count(F.when(F.col("_cat") == F.lit(c.key), F.lit(1))).alias(c.count_col) for c in catalogue.categories],
+        )
+    )
+    lasts = (
+        facts.select("site", "email", cat.alias("_cat"), start)
+        .groupBy("site", "email")
+        .agg(*[F.max(F.when(F.col("_cat") == F.lit(c.key), start)).alias(c.last_col) for c in catalogue.categories])
+        .select("*", F.explode(times).alias("report_time"))
+    )
+    joined = lasts.join(counts, ["site", "email", "report_time"], "left")
+    return zero_fill(joined, catalogue).select(
+        "site", "email", "report_time", "total_count", *catalogue.measure_columns()
+    )

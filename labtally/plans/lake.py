@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labtally.operators.merge import consolidate
 from labtally.operators.quality import roster_validation as flag_roster
+from labtally.operators.report import activity_at_times, report_from_activity
 from labtally.plans.common import REPORT_AS_OF, REPORT_AS_OF_SQL, default_site, resolve
 from labtally.plans.quality import ROSTER_VALIDATION_SQL
 from labtally.plans.reports import (
@@ -131,17 +133,43 @@ def backfill_monthly_reports(
 ) -> MonthlyHistory:
     """Build the consolidated report as of each month start from ``first`` to
     ``last`` into the history.  Months already complete are skipped unless
-    listed in ``rerun``; a stopped run picks up at the first incomplete month."""
+    listed in ``rerun``; a stopped run picks up at the first incomplete month.
+
+    Per-email figures of all pending months come from one pass over the
+    facts and are staged under the history folder; each month's report is then
+    built from that small table and committed on its own.
+    """
     history = MonthlyHistory(spark, history_dir)
     done = history.completed_months()
-    for month in month_starts(first, last):
-        if month in done and month not in (rerun or set()):
-            continue
-        as_of = datetime(month.year, month.month, 1)
-        history.write_month(month, multi_site_usage_report(spark, tables_dir, as_of=as_of, months=months, preset=preset))
+    pending = [m for m in month_starts(first, last) if m not in done or m in (rerun or set())]
+    if not pending:
+        return history
+    inputs, catalogue, regions = resolve(spark, tables_dir, preset)
+    times = [datetime(m.year, m.month, 1) for m in pending]
+    staged = f"{history_dir}/_staging/activity-{uuid.uuid4().hex}"
+    (
+        activity_at_times(inputs.reservations, catalogue, times, months)
+        .withColumn("report_month", F.to_date("report_time"))
+        .drop("report_time")
+        .write.partitionBy("report_month")
+        .parquet(staged)
+    )
+    activity = spark.read.parquet(staged)
+    for month in pending:
+        month_activity = activity.where(F.col("report_month") == F.lit(month.isoformat()).cast("date")).drop("report_month")
+        sites = report_from_activity(month_activity, inputs.employees, catalogue, regions)
+        history.write_month(month, consolidate([sites.drop("site")], catalogue))
+    _remove_own_folder(spark, staged)
     return history
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this run created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def monthly_report_backfill(
     spark: SparkSession,
     tables_dir: str,

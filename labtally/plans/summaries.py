@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtally.functions.time import subtract_months
+from pyspark.sql import functions as F
+
+from labtally.functions.time import as_of_literal
 from labtally.operators import approx
 from labtally.operators import summaries as ops
 from labtally.operators.merge import merge_reports
@@ -73,17 +75,24 @@ def report_month_over_month(
     months: int = DEFAULT_MONTHS,
     preset: int = DEFAULT_PRESET,
 ) -> DataFrame:
-    """Each person's total now and one calendar month earlier."""
-    prev_as_of = _minus_one_month(spark, as_of)
-    now, _ = consolidated(spark, tables_dir, as_of, months, preset)
-    prev, _ = consolidated(spark, tables_dir, prev_as_of, months, preset)
-    return ops.month_over_month(now, prev)
+    """Each person's total now and one calendar month earlier.
+
+    Both reports come from one pass over the facts (``activity_at_times``).
+    """
+    from labtally.operators.report import activity_at_times, report_from_activity
+    from labtally.sources.pushdown import shift_months
 
+    inputs, catalogue, regions = resolve(spark, tables_dir, preset)
+    now_t = as_of.replace(microsecond=0)
+    prev_t = shift_months(now_t, -1)
+    activity = activity_at_times(inputs.reservations, catalogue, [now_t, prev_t], months)
 
-def _minus_one_month(spark: SparkSession, as_of: datetime) -> datetime:
-    from labtally.functions.time import as_of_literal
+    def report_at(t):
+        one = activity.where(F.col("report_time") == as_of_literal(t)).drop("report_time")
+        sites = report_from_activity(one, inputs.employees, catalogue, regions)
+        return merge_reports(sites.drop("site"), catalogue)
 
-    return spark.range(1).select(subtract_months(as_of_literal(as_of), 1).alias("t")).first().t
+    return ops.month_over_month(report_at(now_t), report_at(prev_t))
 
 
 def manager_chain_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
