@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.functions.time import in_window, window_bounds
+from labtally.functions.time import window_bounds
 from labtally.operators.report import counted_in_window
 from labtally.spec import Catalogue
 
@@ -130,7 +130,6 @@ __all__ = [
     "counted_rows",
     "counted_rows_in_window",
     "email_category_stats",
-    "in_window",
     "last_reservation_by_category",
     "link_names",
     "reservation_categories",

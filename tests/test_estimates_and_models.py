@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from labtally.plans import models, summaries
-from labtally.sources.tables import load_inputs
 from tests.sql_check import duckdb_rows
 
 WINDOW = "start_ts BETWEEN TIMESTAMP '2025-08-31 12:00:00' - INTERVAL 6 MONTH AND TIMESTAMP '2025-08-31 12:00:00'"
