@@ -51,11 +51,14 @@ class CurrentStateTable:
     again under another number changes nothing either.  Reads take the newest
     compacted snapshot plus every batch committed after it and keep, per
     ``(site, reservation_id)``, the row with the greatest ``extracted_at``.
+    Every ``compact_every`` batches the table folds itself into a new
+    snapshot, so a read never has to merge more than that many batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.batches = CommitLog(spark, f"{self.root}/batches")
         self.snapshots = CommitLog(spark, f"{self.root}/snapshots")
 
@@ -75,8 +78,15 @@ class CurrentStateTable:
         location = self.batches.new_location("data", unit)
         latest_rows(rows.select(*RESERVATIONS_SCHEMA.fieldNames())).write.parquet(location)
         self.batches.record(unit, location)
+        if self.compact_every and self._batches_since_snapshot() >= self.compact_every:
+            self.compact()
         return True
 
+    def _batches_since_snapshot(self) -> int:
+        snaps = self.snapshots.committed_units()
+        upto = max(snaps) if snaps else None
+        return sum(1 for u in self.batches.committed_units() if upto is None or u > upto)
+
     def current(self) -> DataFrame:
         snaps = self.snapshots.latest()
         upto = max(snaps) if snaps else None
