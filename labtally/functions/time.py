@@ -6,6 +6,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -66,11 +67,35 @@ def format_ts(ts: Column, pattern: str) -> Column:
     return F.date_format(ts, pattern)
 
 
+# Pattern letters ``parse_ts`` understands, each a fixed number of digits.
+_FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
+
+
+def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
+    regex, order, i = "^", [], 0
+    while i < len(pattern):
+        for token, width in _FIELDS.items():
+            if pattern.startswith(token, i):
+                regex += "([0-9]{%d})" % width
+                order.append(token)
+                i += len(token)
+                break
+        else:
+            regex += re.escape(pattern[i])
+            i += 1
+    return regex + "$", order
+
+
 def parse_ts(text: Column, pattern: str) -> Column:
-    """Parse text written with ``pattern`` into ``timestamp_ntz``.
+    """Parse text written exactly as ``pattern`` (letters yyyy MM dd HH mm ss)
+    into ``timestamp_ntz``.
 
-    Empty text is a missing date.  Text that does not match the pattern exactly
-    or names an impossible date gives null instead of failing the job.
+    The fields are taken apart by a regular expression and assembled without
+    any time zone, so a wall-clock time is kept as written even where a
+    daylight-saving change would skip it.  Empty text, text of another shape
+    and impossible dates (such as February 30) give null.
     """
-    cleaned = F.nullif(text, F.lit(""))
-    return F.try_to_timestamp(cleaned, F.lit(pattern)).cast("timestamp_ntz")
+    regex, order = _pattern_regex(pattern)
+    part = {tok: F.regexp_extract(text, regex, i + 1).try_cast("int") for i, tok in enumerate(order)}
+    built = F.try_make_timestamp_ntz(part["yyyy"], part["MM"], part["dd"], part["HH"], part["mm"], part["ss"])
+    return F.when(F.coalesce(text.rlike(regex), F.lit(False)), built).cast("timestamp_ntz")

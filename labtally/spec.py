@@ -1,4 +1,4 @@
-"""Input schemas, report settings and the category catalogue.
+"""Input schemas, the category catalogue and region presets.
 
 Every job reads its inputs with the schemas declared here instead of inferring
 them, so a wrongly typed source fails at the scan rather than producing a

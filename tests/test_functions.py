@@ -47,6 +47,16 @@ def test_epoch_seconds_round_trip(spark):
     assert [r.back for r in got] == [datetime(1970, 1, 1), datetime(2024, 2, 29, 12, 0, 0), datetime(1969, 12, 31, 23, 59, 59)]
 
 
+def test_parse_ts_keeps_wall_clock_in_any_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024/03/10 02:30:00",)], "v string")
+        got = df.select(parse_ts(F.col("v"), "yyyy/MM/dd HH:mm:ss")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == datetime(2024, 3, 10, 2, 30, 0)
+
+
 def test_parse_ts_rejects_malformed_text(spark):
     df = spark.createDataFrame([("2024/03/15 09:00:00",), ("",), ("2024/02/30 00:00:00",), ("2024/3/5 09:00:00",), (None,)], "v string")
     got = [r[0] for r in df.select(parse_ts(F.col("v"), "yyyy/MM/dd HH:mm:ss")).collect()]
