@@ -71,31 +71,32 @@ def format_ts(ts: Column, pattern: str) -> Column:
 _FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
 
 
-def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
-    regex, order, i = "^", [], 0
+def _pattern_layout(pattern: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Shape regex of a fixed-width pattern and the 1-based position and width of each field."""
+    regex, fields, i, pos = "^", {}, 0, 1
     while i < len(pattern):
         for token, width in _FIELDS.items():
             if pattern.startswith(token, i):
-                regex += "([0-9]{%d})" % width
-                order.append(token)
-                i += len(token)
+                regex += "[0-9]{%d}" % width
+                fields[token] = (pos, width)
+                i, pos = i + len(token), pos + width
                 break
         else:
             regex += re.escape(pattern[i])
-            i += 1
-    return regex + "$", order
+            i, pos = i + 1, pos + 1
+    return regex + "$", fields
 
 
 def parse_ts(text: Column, pattern: str) -> Column:
     """Parse text written exactly as ``pattern`` (letters yyyy MM dd HH mm ss)
     into ``timestamp_ntz``.
 
-    The fields are taken apart by a regular expression and assembled without
-    any time zone, so a wall-clock time is kept as written even where a
-    daylight-saving change would skip it.  Empty text, text of another shape
-    and impossible dates (such as February 30) give null.
+    One regular expression checks the shape; the fields are then read by
+    position and assembled without any time zone, so a wall-clock time is kept
+    as written even where a daylight-saving change would skip it.  Empty text,
+    text of another shape and impossible dates (such as February 30) give null.
     """
-    regex, order = _pattern_regex(pattern)
-    part = {tok: F.regexp_extract(text, regex, i + 1).try_cast("int") for i, tok in enumerate(order)}
+    regex, fields = _pattern_layout(pattern)
+    part = {tok: F.substring(text, pos, width).try_cast("int") for tok, (pos, width) in fields.items()}
     built = F.try_make_timestamp_ntz(part["yyyy"], part["MM"], part["dd"], part["HH"], part["mm"], part["ss"])
     return F.when(F.coalesce(text.rlike(regex), F.lit(False)), built).cast("timestamp_ntz")

@@ -18,7 +18,6 @@ from labtally.spec import EXCHANGE_DATE_FORMAT, Catalogue
 EXPORT_KEY = ["site", "exported_at", "line_no"]
 
 _DIGITS = "^[0-9]+$"
-_DATE_SHAPE = "^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _field(i: int) -> Column:
@@ -64,7 +63,7 @@ def parse_exports(exports: DataFrame, catalogue: Catalogue) -> DataFrame:
         raw = _field(i)
         blank = raw.isNull() | (raw == F.lit(""))
         parsed = parse_ts(raw, EXCHANGE_DATE_FORMAT)
-        good = blank | F.coalesce(raw.rlike(_DATE_SHAPE) & parsed.isNotNull(), F.lit(False))
+        good = blank | parsed.isNotNull()
         date_ok = date_ok & good
         date_cols.append(F.when(blank, F.lit(None)).otherwise(parsed).cast("timestamp_ntz").alias(name))
 
