@@ -58,6 +58,7 @@ def _batch(spark, rows):
 
 
 def test_current_state_upserts_and_ignores_redelivery(spark):
+    # Reservation extracts made up for the test: re-versioned ids, repeats and a redelivered batch.
     t0 = datetime(2025, 1, 1)
     def e(d):
         return t0 + timedelta(days=d)
