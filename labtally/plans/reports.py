@@ -321,3 +321,40 @@ SELECT site, exported_at, line_no,
                  AND {per_category("regexp_full_match(coalesce({k}_raw, ''), '[0-9]+')", sep=" AND ")}) THEN 'bad_count'
        ELSE 'bad_date' END AS problem
 FROM checked WHERE NOT valid"""
+
+
+def current_state_usage_report(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = REPORT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    preset: int = DEFAULT_PRESET,
+) -> DataFrame:
+    """The consolidated report over the current state of the reservations:
+    only the latest extracted version of each ``(site, reservation_id)``, so
+    repeated extracts and superseded versions no longer add to the counts."""
+    from labtally.sinks.state import latest_rows
+
+    inputs, catalogue, regions = resolve(spark, tables_dir, preset)
+    current = latest_rows(inputs.reservations)
+    report = usage_report(inputs.employees, current, catalogue, regions, as_of, months)
+    return consolidate([report.drop("site")], catalogue)
+
+
+def export_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored export and reason, how many distinct lines were set aside."""
+    return (
+        stored_report_quarantine(spark, tables_dir)
+        .groupBy("site", "exported_at", "problem")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+CURRENT_STATE_USAGE_REPORT_SQL = MULTI_SITE_USAGE_REPORT_SQL.replace(
+    "FROM reservations r",
+    "FROM (SELECT * FROM reservations QUALIFY row_number() OVER "
+    "(PARTITION BY site, reservation_id ORDER BY extracted_at DESC) = 1) r",
+)
+
+EXPORT_QUARANTINE_SUMMARY_SQL = f"""SELECT site, exported_at, problem, count(*) AS lines
+FROM ({STORED_REPORT_QUARANTINE_SQL}) GROUP BY site, exported_at, problem"""
