@@ -239,3 +239,50 @@ MONTHLY_REPORT_BACKFILL_SQL = "\nUNION ALL\n".join(
     + ")"
     for m in month_starts(BACKFILL_FIRST, BACKFILL_LAST)
 )
+
+
+def history_changes(history: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per person and report month of a monthly history: the change in the
+    total and in each category count since that person's previous report month
+    in the history (null for a person's first month).
+
+    The window holds one person's months, a handful of rows, never a large group.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("user_name").orderBy("report_month")
+    cols = ["total_count", *catalogue.count_columns()]
+    return history.select(
+        "report_month",
+        "user_name",
+        F.lag("report_month").over(w).alias("previous_month"),
+        *[F.col(c) for c in cols],
+        *[(F.col(c) - F.lag(c).over(w)).alias(c.replace("_count", "_change")) for c in cols],
+    )
+
+
+def report_history_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    history_dir: str | None = None,
+    first: date = BACKFILL_FIRST,
+    last: date = BACKFILL_LAST,
+) -> DataFrame:
+    """Backfill the monthly history, then report each person's month-to-month changes."""
+    history = monthly_report_backfill(spark, tables_dir, history_dir, first, last)
+    catalogue = Catalogue.from_frame(read_table(spark, tables_dir, "lab_catalog"))
+    return history_changes(history, catalogue)
+
+
+def _history_changes_sql() -> str:
+    from labtally.plans.common import CATEGORY_KEYS
+
+    cols = ["total_count", *[f"{k}_count" for k in CATEGORY_KEYS]]
+    w = "OVER (PARTITION BY user_name ORDER BY report_month)"
+    values = ", ".join(cols)
+    changes = ", ".join(f"{c} - lag({c}) {w} AS {c.replace('_count', '_change')}" for c in cols)
+    return f"""SELECT report_month, user_name, lag(report_month) {w} AS previous_month, {values}, {changes}
+FROM ({MONTHLY_REPORT_BACKFILL_SQL})"""
+
+
+REPORT_HISTORY_CHANGES_SQL = _history_changes_sql()
