@@ -162,7 +162,12 @@ def null_vm_reservations(reservations: DataFrame, catalogue: Catalogue) -> DataF
 
 
 def reservation_dedupe_latest(reservations: DataFrame) -> DataFrame:
-    """Latest version of every ``(site, reservation_id)``, with version and copy counts."""
+    """Latest version of every ``(site, reservation_id)``, with version and copy counts.
+
+    An aggregation rather than a window: partial aggregation collapses the
+    copies of one reservation map-side, so even a reservation delivered a
+    huge number of times never gathers its rows in one task.
+    """
     latest = F.max_by(F.struct(*[F.col(c) for c in ["email", "lab", "vm_name", "start_ts"]]), F.col("extracted_at"))
     return (
         reservations.groupBy("site", "reservation_id")
