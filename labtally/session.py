@@ -14,13 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew-join splitting,
-# naive timestamps, and no web UI.
+# a UTC session and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
