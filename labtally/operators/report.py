@@ -30,11 +30,6 @@ from labtally.spec import Catalogue
 KEY = ["site", "email"]
 
 
-def tag_categories(reservations: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Add ``category_key`` by exact lab name; unlisted and null labs stay null."""
-    return reservations.withColumn("category_key", catalogue.category_of(F.col("lab")))
-
-
 def counted_in_window(as_of: datetime, months: int) -> Column:
     """A reservation counts when it has a VM and starts inside the window."""
     return F.col("vm_name").isNotNull() & in_window(F.col("start_ts"), as_of, months)
