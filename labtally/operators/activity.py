@@ -25,6 +25,7 @@ def _month_index(month: F.Column) -> F.Column:
 
 
 def monthly_category_usage(reservations: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Counted rows and distinct emails per site, calendar month of start and category (null category is a group)."""
     return (
         counted_rows(reservations)
         .select("site", "email", month_start(F.col("start_ts")).alias("month"), catalogue.category_of(F.col("lab")).alias("category_key"))
@@ -34,6 +35,7 @@ def monthly_category_usage(reservations: DataFrame, catalogue: Catalogue) -> Dat
 
 
 def monthly_active_employees(reservations: DataFrame) -> DataFrame:
+    """Distinct active emails and counted rows per site and calendar month of start."""
     return (
         counted_rows(reservations)
         .withColumn("month", month_start(F.col("start_ts")))
@@ -43,6 +45,7 @@ def monthly_active_employees(reservations: DataFrame) -> DataFrame:
 
 
 def employee_activity_span(reservations: DataFrame) -> DataFrame:
+    """First and last start, row count and distinct start dates per site and email, any VM."""
     return (
         reservations.where(F.col("email").isNotNull() & F.col("start_ts").isNotNull())
         .groupBy("site", "email")
@@ -56,6 +59,7 @@ def employee_activity_span(reservations: DataFrame) -> DataFrame:
 
 
 def days_since_last_reservation(reservations: DataFrame, employees: DataFrame, as_of: datetime) -> DataFrame:
+    """For every roster (site, email): latest start not after the report time and the calendar days since it."""
     t = as_of_literal(as_of)
     people = employees.where(F.col("email").isNotNull()).select("site", "email").distinct()
     last = (
@@ -81,6 +85,7 @@ def monthly_counts_by_email(reservations: DataFrame) -> DataFrame:
 
 
 def rolling_three_month_usage(reservations: DataFrame) -> DataFrame:
+    """Counted rows per site, email and month, with the sum over that month and the two before it."""
     w = Window.partitionBy("site", "email").orderBy("_m").rangeBetween(-2, 0)
     return monthly_counts_by_email(reservations).select(
         "site", "email", "month", "reservations", F.sum("reservations").over(w).cast("long").alias("three_month")
@@ -88,6 +93,7 @@ def rolling_three_month_usage(reservations: DataFrame) -> DataFrame:
 
 
 def usage_spike_detection(reservations: DataFrame, min_count: int = 5, factor: float = 3.0) -> DataFrame:
+    """Months in which an email made at least ``min_count`` counted rows and more than ``factor`` times its average of the three months before."""
     w = Window.partitionBy("site", "email").orderBy("_m").rangeBetween(-3, -1)
     monthly = monthly_counts_by_email(reservations).withColumn(
         "prior_avg", F.coalesce(F.sum("reservations").over(w), F.lit(0)).cast("double") / F.lit(3.0)
@@ -98,6 +104,7 @@ def usage_spike_detection(reservations: DataFrame, min_count: int = 5, factor: f
 
 
 def first_reservation_cohorts(reservations: DataFrame) -> DataFrame:
+    """Emails grouped by the month of their first counted row, with how many are active each month after."""
     months = monthly_counts_by_email(reservations).select("site", "email", "month", "_m")
     first = months.groupBy("site", "email").agg(F.min("_m").alias("_c"), F.min("month").alias("cohort_month"))
     sizes = first.groupBy("site", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -113,6 +120,7 @@ def first_reservation_cohorts(reservations: DataFrame) -> DataFrame:
 
 
 def hourly_weekday_profile(reservations: DataFrame) -> DataFrame:
+    """Counted rows per site, weekday (Monday 1 to Sunday 7) and hour of start, as stored."""
     return (
         counted_rows(reservations)
         .select(
@@ -126,6 +134,7 @@ def hourly_weekday_profile(reservations: DataFrame) -> DataFrame:
 
 
 def distinct_vms_per_employee(reservations: DataFrame, as_of: datetime, months: int) -> DataFrame:
+    """Per site and email: counted rows in the window and the distinct VMs among them."""
     return (
         counted_rows_in_window(reservations, as_of, months)
         .where(F.col("email").isNotNull())
@@ -156,6 +165,7 @@ def top_k(df: DataFrame, group: list[str], order: list[F.Column], k: int, rank_n
 
 
 def top_labs_per_site(reservations: DataFrame, as_of: datetime, months: int, k: int = 5) -> DataFrame:
+    """The ``k`` most reserved lab values per site in the window (ties by lab name)."""
     per_lab = (
         counted_rows_in_window(reservations, as_of, months)
         .where(F.col("lab").isNotNull())

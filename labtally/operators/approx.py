@@ -19,6 +19,7 @@ SKETCH_RSD = 0.01
 
 
 def active_emails_by_site(reservations: DataFrame, as_of: datetime, months: int, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated distinct emails per site with a counted row in the window (HyperLogLog++)."""
     return (
         counted_rows_in_window(reservations, as_of, months)
         .groupBy("site")
@@ -27,6 +28,7 @@ def active_emails_by_site(reservations: DataFrame, as_of: datetime, months: int,
 
 
 def distinct_vms_by_category(reservations: DataFrame, catalogue: Catalogue, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated distinct VM names per category over all time (HyperLogLog++)."""
     return (
         reservations.where(F.col("vm_name").isNotNull())
         .select(catalogue.category_of(F.col("lab")).alias("category_key"), "vm_name")

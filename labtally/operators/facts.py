@@ -82,6 +82,7 @@ def link_names(stats: DataFrame, employees: DataFrame) -> DataFrame:
 def total_in_window_by_name(
     reservations: DataFrame, employees: DataFrame, catalogue: Catalogue, as_of: datetime, months: int
 ) -> DataFrame:
+    """Per site and full name: linked rows with a VM in the window (multiplied by repeated roster rows)."""
     stats = email_category_stats(reservations, catalogue, as_of, months)
     return (
         link_names(stats, employees)
@@ -93,6 +94,7 @@ def total_in_window_by_name(
 def category_counts_by_name(
     reservations: DataFrame, employees: DataFrame, catalogue: Catalogue, as_of: datetime, months: int
 ) -> DataFrame:
+    """Per site, full name and category: linked rows with a VM in the window, where that is above 0."""
     stats = email_category_stats(reservations, catalogue, as_of, months).where(
         F.col("category_key").isNotNull() & (F.col("counted") > 0)
     )
@@ -106,6 +108,7 @@ def category_counts_by_name(
 def last_reservation_by_category(
     reservations: DataFrame, employees: DataFrame, catalogue: Catalogue, as_of: datetime, months: int
 ) -> DataFrame:
+    """Per site, full name and category: the latest linked start of all time."""
     stats = email_category_stats(reservations, catalogue, as_of, months).where(
         F.col("category_key").isNotNull() & F.col("last_start").isNotNull()
     )
@@ -122,6 +125,7 @@ def counted_rows(reservations: DataFrame) -> DataFrame:
 
 
 def counted_rows_in_window(reservations: DataFrame, as_of: datetime, months: int) -> DataFrame:
+    """Rows with a VM that start inside the trailing window."""
     return reservations_in_window(reservations, as_of, months).where(F.col("vm_name").isNotNull())
 
 

@@ -18,6 +18,7 @@ from labtally.spec import Catalogue
 
 
 def region_category_summary(report: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """People, active people and summed counts per region of the consolidated report."""
     return report.groupBy("region").agg(
         F.count(F.lit(1)).alias("members"),
         F.count(F.when(F.col("total_count") > 0, F.lit(1))).alias("active_members"),
@@ -27,6 +28,7 @@ def region_category_summary(report: DataFrame, catalogue: Catalogue) -> DataFram
 
 
 def manager_team_summary(report: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Team size, active members, total and most used category per manager text."""
     sums = report.groupBy("manager").agg(
         F.count(F.lit(1)).alias("team_size"),
         F.count(F.when(F.col("total_count") > 0, F.lit(1))).alias("active_members"),
@@ -43,6 +45,7 @@ def manager_team_summary(report: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def location_usage_summary(report: DataFrame) -> DataFrame:
+    """People, total and reservations per person per region and location."""
     return (
         report.groupBy("region", "location")
         .agg(F.count(F.lit(1)).alias("members"), F.sum("total_count").cast("long").alias("total_count"))
@@ -56,6 +59,7 @@ def _unpivot_counts(df: DataFrame, catalogue: Catalogue, keep: list[str], value:
 
 
 def category_adoption_by_region(report: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per region and category: people, people with a count above 0, and their share."""
     per_region = report.groupBy("region").agg(
         F.count(F.lit(1)).alias("members"),
         *[F.count(F.when(F.col(c.count_col) > 0, F.lit(1))).alias(c.count_col) for c in catalogue.categories],
@@ -71,6 +75,7 @@ def category_adoption_by_region(report: DataFrame, catalogue: Catalogue) -> Data
 
 
 def top_users_per_category(report: DataFrame, catalogue: Catalogue, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest users of every category (ties by name), from the consolidated report."""
     long = _unpivot_counts(report, catalogue, ["user_name"], "reservation_count").where(
         F.col("reservation_count") > 0
     )
@@ -113,6 +118,7 @@ def category_cross_usage(report: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def month_over_month(now: DataFrame, prev: DataFrame) -> DataFrame:
+    """Full outer comparison of two reports by user name, with the change in total."""
     a = now.select("user_name", F.col("total_count").alias("total_now"))
     b = prev.select("user_name", F.col("total_count").alias("total_prev"))
     return a.join(b, ["user_name"], "full").select(

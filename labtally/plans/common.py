@@ -41,6 +41,7 @@ def default_site(employees: DataFrame) -> str:
 
 
 def resolve(spark: SparkSession, tables_dir: str, preset: int) -> tuple[ReportInputs, Catalogue, list[str]]:
+    """The report inputs, the catalogue and the preset's regions for a job over ``tables_dir``."""
     inputs = load_inputs(spark, tables_dir)
     catalogue = Catalogue.from_frame(inputs.lab_catalog)
     regions = preset_regions(inputs.region_presets, preset)

@@ -54,6 +54,7 @@ def extract_site(spark: SparkSession, source, lake_dir: str) -> None:
 
 
 def read_lake_table(spark: SparkSession, lake_dir: str, table: str, site: str | None = None) -> DataFrame:
+    """A table written by ``extract_site``, optionally one site (pruned to that folder)."""
     schema = {"employees": EMPLOYEES_SCHEMA, "reservations": RESERVATIONS_SCHEMA}[table]
     df = spark.read.schema(schema).parquet(f"{lake_dir}/{table}").select(*schema.fieldNames())
     return df if site is None else df.where(F.col("site") == F.lit(site))
@@ -109,6 +110,7 @@ def stored_report_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def month_starts(first: date, last: date) -> list[date]:
+    """First days of every month from ``first`` to ``last``, inclusive."""
     out, y, m = [], first.year, first.month
     while (y, m) <= (last.year, last.month):
         out.append(date(y, m, 1))

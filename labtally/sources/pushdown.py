@@ -39,6 +39,8 @@ def site_report_statement(
     employees_table: str = "employees",
     reservations_table: str = "reservations",
 ) -> str:
+    """The site report as one portable SQL statement over the two site tables, with the
+    catalogue, regions and window bounds written in as literals."""
     as_of = as_of.replace(microsecond=0)
     lo, hi = _ts(shift_months(as_of, -months)), _ts(as_of)
     counted = f"vm_name IS NOT NULL AND start_ts >= {lo} AND start_ts <= {hi}"

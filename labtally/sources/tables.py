@@ -42,6 +42,7 @@ class ReportInputs:
 
 
 def load_inputs(spark: SparkSession, root: str) -> ReportInputs:
+    """The four report inputs under ``root``, each with its declared schema."""
     return ReportInputs(
         read_table(spark, root, "employees"),
         read_table(spark, root, "reservations"),

@@ -73,6 +73,7 @@ def start_late_row_watermark(
     lateness: timedelta = timedelta(days=2),
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the daily category counts with closing days and the late-row table under ``root``."""
     tables = LateRowTables(stream.sparkSession, root)
     counted = stream.where(F.col("start_ts").isNotNull() & F.col("vm_name").isNotNull()).select(
         *RESERVATIONS_SCHEMA.fieldNames(),
