@@ -358,3 +358,20 @@ CURRENT_STATE_USAGE_REPORT_SQL = MULTI_SITE_USAGE_REPORT_SQL.replace(
 
 EXPORT_QUARANTINE_SUMMARY_SQL = f"""SELECT site, exported_at, problem, count(*) AS lines
 FROM ({STORED_REPORT_QUARANTINE_SQL}) GROUP BY site, exported_at, problem"""
+
+
+def all_site_usage_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = REPORT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    preset: int = DEFAULT_PRESET,
+) -> DataFrame:
+    """Every site's usage report in one pass, with a leading ``site`` column,
+    for producing all sites' exchange files from a single fact scan."""
+    report, _ = all_site_reports(spark, tables_dir, as_of, months, preset)
+    return report
+
+
+ALL_SITE_USAGE_REPORTS_SQL = f"""WITH {_SITE_REPORTS}
+SELECT * FROM site_reports"""
