@@ -3,11 +3,15 @@ pruned columns, no Python evaluation, no cartesian products."""
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
 
 import pytest
 
 from labtally.plans import activity, reports, summaries
+from labtally.plans.lake import extract_site, read_lake_table
+from labtally.sources.sites import LakeSite
 
 
 def _plan(df) -> str:
@@ -54,3 +58,16 @@ def test_rankings_do_not_window_whole_groups(spark, data_root):
             continue
         if "Window [" in line:
             assert "_b" in line, line
+
+
+def test_extracted_lake_tables_prune_by_site(spark, data_root):
+    lake = os.path.join(tempfile.mkdtemp(prefix="labtally-lake-"), "lake")
+    d = f"{data_root}/sf0.001"
+    extract_site(spark, LakeSite("atl", d), lake)
+    extract_site(spark, LakeSite("fra", d), lake)
+    df = read_lake_table(spark, lake, "reservations", "fra")
+    scan = [line for line in _plan(df).splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(site" in scan and "(site" in scan and "fra" in scan
+    assert df.select("site").distinct().collect()[0].site == "fra"
+    with pytest.raises(FileExistsError):
+        extract_site(spark, LakeSite("fra", d), lake)
