@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labtally.functions.time import as_of_literal, days_between, month_start
 from labtally.operators.facts import counted_rows, counted_rows_in_window
+from labtally.session import ensure_checkpoint_dir
 from labtally.spec import Catalogue
 
 
@@ -225,7 +226,13 @@ def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     own = (
         flagged.withColumn("_start_in", F.max(F.when(F.col("_starts"), F.col("start_ts"))).over(upto))
         .where(~F.col("_ctx"))
+        .drop("_ctx", "_us")
     )
+    # Both the per-bucket carry and the final grouping read these flagged
+    # times; a reliable checkpoint writes them once (far smaller than the
+    # facts) instead of scanning and ordering the facts twice.
+    ensure_checkpoint_dir(own.sparkSession)
+    own = own.checkpoint()
     carry = (
         own.groupBy("site", "email", "_b")
         .agg(F.max(F.when(F.col("_starts"), F.col("start_ts"))).alias("_last_start"))
