@@ -188,3 +188,22 @@ def word_shingles(texts: Sequence[str], words: int = 5) -> tuple[np.ndarray, np.
             digest = blake2b(texts[text].encode("utf-8", "surrogatepass"), digest_size=8).digest()
             out[starts[text]] = int.from_bytes(digest, "little")
     return mix(out), counts
+
+
+def char_shingles(texts: Sequence[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``length`` folded characters, and their number in each text (1 at least).
+
+    A shorter text is one shingle; a text without letters or digits is one
+    shingle of its own characters, so only equal ones are alike.
+    """
+    codes, starts, _ = folded(texts)
+    sizes = np.diff(starts)
+    places, full = inside_runs(starts, length)
+    counts = np.maximum(full, 1)
+    first = np.cumsum(counts) - counts
+    out = np.zeros(counts.sum(), U64)
+    out[np.arange(len(places)) + np.repeat(first - (np.cumsum(full) - full), full)] = gram_hashes(codes, length)[places]
+    for text in np.flatnonzero(full == 0):
+        whole = codes[starts[text] : starts[text + 1]].tobytes() if sizes[text] > 1 else texts[text].encode("utf-8", "surrogatepass")
+        out[first[text]] = int.from_bytes(blake2b(whole, digest_size=8).digest(), "little")
+    return out, counts

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.codes import blocks, word_shingles
+from labtally.llm.codes import U64, blocks, mix
 
 BLOCK = 1024
 #: Rows are gathered up to so many bytes before they are worked on.
@@ -157,9 +157,18 @@ class Sets:
         return shared / (self.size[low:high] + self.size[row] - shared)
 
 
-def word_sets(texts: list[str | None], words: int) -> Sets:
+def text_sets(texts: list[str | None], shingle: Callable[[list[str], int], tuple[np.ndarray, np.ndarray]], length: int) -> Sets:
+    """The shingle sets of whole texts; ``shingle`` is one of the functions of ``codes``."""
     values: list[np.ndarray] = []
     for _, block in blocks(texts):
-        shingles, counts = word_shingles(block, words)
+        shingles, counts = shingle(block, length)
         values += [np.unique(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
     return Sets(values)
+
+
+def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
+    """The bucket number of every band of every signature."""
+    grouped = signatures.reshape(len(signatures), bands, -1).astype(U64)
+    weight = mix(np.arange(1, grouped.shape[2] + 1, dtype=U64)) | U64(1)
+    band = np.arange(bands, dtype=U64) << U64(BAND_SHIFT)
+    return (mix((grouped * weight).sum(axis=2, dtype=U64)) >> U64(64 - BAND_SHIFT)) | band

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm.codes import U64, blocks, min_hashes, mix, permutations, word_hashes, word_shingles
-from labtally.llm.near import BAND_SHIFT, TILE, by_tile, group_ends, pairs, repeated, roots, tiles, word_sets
+from labtally.llm.near import BAND_SHIFT, TILE, band_buckets, by_tile, group_ends, pairs, repeated, roots, text_sets, tiles
 from labtally.operators.graph import connected_components
 from labtally.session import ensure_checkpoint_dir
 
@@ -41,15 +41,12 @@ _SIGNATURE = "doc_id long, content long, content_2 long, buckets array<long>, si
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers, offsets = permutations(BANDS * ROWS)
-        band = np.arange(BANDS, dtype=U64) << U64(BAND_SHIFT)
-        weight = mix(np.arange(1, ROWS + 1, dtype=U64)) | U64(1)
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, block in blocks(texts):
                 values, counts = word_shingles(block, words)
                 signature = min_hashes(values, counts, multipliers, offsets).astype(np.uint16)
-                grouped = signature.reshape(-1, BANDS, ROWS).astype(U64)
-                buckets = (mix((grouped * weight).sum(axis=2, dtype=U64)) >> U64(64 - BAND_SHIFT)) | band
+                buckets = band_buckets(signature, BANDS)
                 content = _contents(block, values, counts)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -99,14 +96,13 @@ def _prune(threshold: float, tolerance: float):
         band = table["bucket"].to_numpy() >> BAND_SHIFT
         side, cross = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
-        weight = mix(np.arange(1, ROWS + 1, dtype=U64)) | U64(1)
-        bands = (signature.reshape(-1, BANDS, ROWS).astype(U64) * weight).sum(axis=2, dtype=U64)
+        buckets = band_buckets(signature, BANDS)
         found = [(np.zeros(0, np.int64),) * 2]
         for left, right in pairs(ends):
             wanted = ~cross[left] | (side[left] != side[right])
             left, right = left[wanted], right[wanted]
             # Of all buckets where two items meet, the one of the lowest band has the pair.
-            own = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+            own = (buckets[left] == buckets[right]).argmax(axis=1) == band[left]
             left, right = left[own], right[own]
             matches = np.zeros(len(left), np.int64)
             for step, needed in enumerate(fewest_matches(threshold, tolerance)):
@@ -130,7 +126,7 @@ def _verify(words: int, threshold: float):
     def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.filter(pa.array(~repeated(table)))
         ends, item, copies = group_ends(table), table["item"].to_numpy(), table["copies"].to_numpy()
-        sets = word_sets(table["text"].to_pylist(), words)
+        sets = text_sets(table["text"].to_pylist(), word_shingles, words)
         partners = table["partners"].combine_chunks()
         offsets, partners = partners.offsets.to_numpy(), partners.values.to_numpy()
         found = [(np.zeros(0, np.int64),) * 2]
