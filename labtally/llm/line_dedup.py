@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.llm.codes import blocks, char_shingles, min_hashes, permutations
-from labtally.llm.near import band_buckets, by_tile, group_ends, repeated, text_sets, tiles
+from labtally.llm.near import band_buckets, by_tile, link_similar, tiles
 from labtally.operators.graph import connected_components
 from labtally.session import ensure_checkpoint_dir
 
@@ -43,33 +43,6 @@ def _line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel().view(np.int64)), pa.array(item)], ["bucket", "item"])
 
 
-def _link(threshold: float):
-    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        table = table.filter(pa.array(~repeated(table)))
-        ends, item, side = group_ends(table), table["item"].to_numpy(), table["side"].to_numpy()
-        cross = table["low"].to_numpy() != table["high"].to_numpy()
-        sets = text_sets(table["line"].to_pylist(), char_shingles, SHINGLE)
-        label = np.arange(len(item))
-        start = 0
-        for row, end in enumerate(ends.tolist()):
-            start = row if row and ends[row - 1] == row else start
-            # Lines that are linked already, through others, need no comparison.
-            wanted = label[row + 1 : end] != label[row]
-            if cross[row]:
-                wanted &= side[row + 1 : end] != side[row]
-            wanted = np.flatnonzero(wanted) + row + 1
-            if len(wanted):
-                alike = wanted[sets.similarity(row, wanted[0], wanted[-1] + 1)[wanted - wanted[0]] >= threshold]
-                joined = np.append(label[alike], label[row])
-                group = label[start:end]
-                group[np.isin(group, joined)] = joined.min()
-        linked = np.flatnonzero(label != np.arange(len(item)))
-        if len(linked):
-            yield pa.RecordBatch.from_arrays([pa.array(item[linked]), pa.array(item[label[linked]])], ["src", "dst"])
-
-    return work
-
-
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, removed)``: the numbers, from 0, of the lines that another line stands for."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -79,7 +52,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     held = lines.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     # One copy of each line that shares a bucket with another line.
     texts = lines.select("item", "doc_id", "line").join(held.join(found.select("item").distinct(), "item").select("item", "doc_id"), ["item", "doc_id"])
-    links = by_tile(found.join(texts.select("item", "line"), "item"), _link(threshold), "src long, dst long")
+    links = by_tile(found.join(texts.select("item", "line"), "item"), link_similar("line", char_shingles, SHINGLE, threshold), "src long, dst long")
     groups = connected_components(links).withColumnRenamed("node", "item")
     shared = (
         held.join(groups, "item", "left")

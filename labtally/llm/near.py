@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from labtally.llm.codes import U64, blocks, mix
 
+#: A function of ``codes`` that gives the shingles of texts and their number in each.
+Shingler = Callable[[list[str], int], tuple[np.ndarray, np.ndarray]]
+
 BLOCK = 1024
 #: Rows are gathered up to so many bytes before they are worked on.
 GATHER_BYTES = 16 << 20
@@ -157,8 +160,8 @@ class Sets:
         return shared / (self.size[low:high] + self.size[row] - shared)
 
 
-def text_sets(texts: list[str | None], shingle: Callable[[list[str], int], tuple[np.ndarray, np.ndarray]], length: int) -> Sets:
-    """The shingle sets of whole texts; ``shingle`` is one of the functions of ``codes``."""
+def text_sets(texts: list[str | None], shingle: Shingler, length: int) -> Sets:
+    """The shingle sets of whole texts."""
     values: list[np.ndarray] = []
     for _, block in blocks(texts):
         shingles, counts = shingle(block, length)
@@ -172,3 +175,35 @@ def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
     weight = mix(np.arange(1, grouped.shape[2] + 1, dtype=U64)) | U64(1)
     band = np.arange(bands, dtype=U64) << U64(BAND_SHIFT)
     return (mix((grouped * weight).sum(axis=2, dtype=U64)) >> U64(64 - BAND_SHIFT)) | band
+
+
+def link_similar(column: str, shingle: Shingler, length: int, threshold: float) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
+    """Work for ``by_tile`` that links texts of ``threshold`` similarity or more, as ``(src, dst)`` items.
+
+    What comes out connects the same items as all similar pairs would.
+    """
+
+    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.filter(pa.array(~repeated(table)))
+        ends, item, side = group_ends(table), table["item"].to_numpy(), table["side"].to_numpy()
+        cross = table["low"].to_numpy() != table["high"].to_numpy()
+        sets = text_sets(table[column].to_pylist(), shingle, length)
+        label = np.arange(len(item))
+        start = 0
+        for row, end in enumerate(ends.tolist()):
+            start = row if row and ends[row - 1] == row else start
+            # Texts that are linked already, through others, need no comparison.
+            wanted = label[row + 1 : end] != label[row]
+            if cross[row]:
+                wanted &= side[row + 1 : end] != side[row]
+            wanted = np.flatnonzero(wanted) + row + 1
+            if len(wanted):
+                alike = wanted[sets.similarity(row, wanted[0], wanted[-1] + 1)[wanted - wanted[0]] >= threshold]
+                joined = np.append(label[alike], label[row])
+                group = label[start:end]
+                group[np.isin(group, joined)] = joined.min()
+        linked = np.flatnonzero(label != np.arange(len(item)))
+        if len(linked):
+            yield pa.RecordBatch.from_arrays([pa.array(item[linked]), pa.array(item[label[linked]])], ["src", "dst"])
+
+    return work
