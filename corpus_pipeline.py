@@ -7,6 +7,7 @@ it keeps, with the same columns; the last returns the rows of the mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtally.llm import decontaminate, line_dedup, mixing, ngram_join, quality
 from labtally.session import new_run_dir
@@ -19,7 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that occur earlier in the corpus; those with no other lines go."""
-    return line_dedup.without_repeated_lines(docs)
+    kept = line_dedup.without_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
