@@ -70,7 +70,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # Equal texts are one item, named by its smallest id.
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("item"))
     prints = signed.join(first.withColumnRenamed("item", "doc_id"), ["digest", "doc_id"])
-    keys = prints.select(F.explode(_buckets("print")).alias("bucket"), F.col("doc_id").alias("item")).distinct()
+    keys = prints.select(F.explode(_buckets("print")).alias("bucket"), F.col("doc_id").alias("item"))
     compared = tiles(keys).join(named.withColumnRenamed("doc_id", "item"), "item")
     groups = connected_components(by_tile(compared, link_similar("text", word_shingles, WORDS, threshold), "src long, dst long"))
     return (

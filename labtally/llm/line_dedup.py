@@ -47,11 +47,13 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, removed)``: the numbers, from 0, of the lines that another line stands for."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
-    keys = lines.select("item", "line").mapInArrow(_line_buckets, "bucket long, item long").repartition("bucket").distinct()
+    places = lines.select("doc_id", "line_no", "item").checkpoint()
+    keys = lines.select("item", "line").mapInArrow(_line_buckets, "bucket long not null, item long not null").repartition("bucket")
     found = tiles(keys).checkpoint()
-    held = lines.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    held = places.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     # One copy of each line that shares a bucket with another line.
-    texts = lines.select("item", "doc_id", "line").join(held.join(found.select("item").distinct(), "item").select("item", "doc_id"), ["item", "doc_id"])
+    wanted = held.join(found.select("item").distinct(), "item").select("item", "doc_id")
+    texts = lines.select("item", "doc_id", "line").join(wanted.hint("shuffle_hash"), ["item", "doc_id"])
     links = by_tile(found.join(texts.select("item", "line"), "item"), link_similar("line", char_shingles, SHINGLE, threshold), "src long, dst long")
     groups = connected_components(links).withColumnRenamed("node", "item")
     shared = (
@@ -60,10 +62,10 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .select("item", F.coalesce("root", "item").alias("root"), "doc_id")
     )
     keeper = shared.groupBy("root").agg(F.min("doc_id").alias("keeper"))
-    places = lines.select("doc_id", "line_no", "item").join(shared.drop("doc_id").join(keeper, "root"), "item")
+    repeats = places.join(shared.drop("doc_id").join(keeper, "root"), "item")
     first = F.min("line_no").over(Window.partitionBy("doc_id", "root"))
     return (
-        places.withColumn("first", first)
+        repeats.withColumn("first", first)
         .where("doc_id != keeper or line_no != first")
         .groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
     )
@@ -78,7 +80,9 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     removed = repeated_lines(docs.select("doc_id", "text"), threshold)
     others = [c for c in docs.columns if c != "text"]
-    joined = docs.select(*others, F.split("text", "\n").alias("_lines")).join(removed.withColumnRenamed("removed", "_removed"), "doc_id", "left")
+    joined = docs.select(*others, F.split("text", "\n").alias("_lines")).join(
+        removed.withColumnRenamed("removed", "_removed").hint("shuffle_hash"), "doc_id", "left"
+    )
     left = F.when(F.col("_removed").isNull(), F.col("_lines")).otherwise(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"), lambda i: F.get("_lines", i))
     )

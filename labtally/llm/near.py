@@ -33,22 +33,24 @@ BAND_SHIFT = 58
 def tiles(keys: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(bucket, low, high, side, item)`` for every bucket that holds several items.
 
-    ``keys`` has distinct ``(bucket, item)``.  Buckets with the same items as
+    ``keys`` has ``(bucket, item)``, in any number of copies.  Buckets with the same items as
     another are left out; the one with the lowest number stays.
     """
-    held = keys.groupBy("bucket").agg(
+    several = keys.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last")
+    members = keys.join(several.select("bucket").hint("shuffle_hash"), "bucket").distinct()
+    contents = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("item").alias("first"),
         F.max("item").alias("last"),
         F.expr("bit_xor(xxhash64(item))").alias("all"),
     )
     shared = (
-        held.where("n > 1").groupBy("n", "first", "last", "all").agg(F.min("bucket").alias("bucket"))
+        contents.groupBy("n", "first", "last", "all").agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("n") / block).cast("int").alias("parts"))
     )
     side = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
     return (
-        keys.join(shared.hint("shuffle_hash"), "bucket")
+        members.join(shared, "bucket")
         .select("bucket", "item", side.alias("side"), F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
         .select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "item")
     )
@@ -142,31 +144,44 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Sets:
-    """The distinct shingles of a table's rows, for counting what two rows share."""
+    """The distinct shingles of some texts, for counting what two of them share."""
 
     def __init__(self, values: list[np.ndarray]):
-        sizes = [len(v) for v in values]
-        self.size = np.array(sizes, np.int64)
+        self.size = np.array([len(v) for v in values], np.int64)
         self.start = np.append(0, np.cumsum(self.size))
         known, self.numbers = np.unique(np.concatenate(values), return_inverse=True)
         self.flag = np.zeros(len(known), np.int64)
 
-    def similarity(self, row: int, low: int, high: int) -> np.ndarray:
-        """Jaccard similarity of ``row`` with each row from ``low`` up to ``high``."""
-        own = self.numbers[self.start[row] : self.start[row + 1]]
+    def similarity(self, text: int, low: int, high: int) -> np.ndarray:
+        """Jaccard similarity of ``text`` with each text from ``low`` up to ``high``."""
+        own = self.numbers[self.start[text] : self.start[text + 1]]
         self.flag[own] = 1
         shared = np.add.reduceat(self.flag[self.numbers[self.start[low] : self.start[high]]], self.start[low:high] - self.start[low])
         self.flag[own] = 0
-        return shared / (self.size[low:high] + self.size[row] - shared)
+        return shared / (self.size[low:high] + self.size[text] - shared)
 
 
-def text_sets(texts: list[str | None], shingle: Shingler, length: int) -> Sets:
-    """The shingle sets of whole texts."""
-    values: list[np.ndarray] = []
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """Jaccard similarity of two sets, each an array without repeats."""
+    both = np.concatenate((one, other))
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
+
+
+def distinct_shingles(texts: list[str | None], shingle: Shingler, length: int) -> list[np.ndarray]:
+    """The set of shingles of each whole text, as a sorted array."""
+    out: list[np.ndarray] = []
     for _, block in blocks(texts):
         shingles, counts = shingle(block, length)
-        values += [np.unique(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
-    return Sets(values)
+        ends = np.cumsum(counts).tolist()
+        for start, end in zip([0, *ends], ends, strict=False):
+            part = shingles[start:end]
+            part.sort()
+            fresh = np.ones(len(part), bool)
+            np.not_equal(part[1:], part[:-1], out=fresh[1:])
+            out.append(part[fresh])
+    return out
 
 
 def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
@@ -187,23 +202,34 @@ def link_similar(column: str, shingle: Shingler, length: int, threshold: float)
         table = table.filter(pa.array(~repeated(table)))
         ends, item, side = group_ends(table), table["item"].to_numpy(), table["side"].to_numpy()
         cross = table["low"].to_numpy() != table["high"].to_numpy()
-        sets = text_sets(table[column].to_pylist(), shingle, length)
+        values = distinct_shingles(table[column].to_pylist(), shingle, length)
         label = np.arange(len(item))
         start = 0
-        for row, end in enumerate(ends.tolist()):
-            start = row if row and ends[row - 1] == row else start
-            # Texts that are linked already, through others, need no comparison.
-            wanted = label[row + 1 : end] != label[row]
-            if cross[row]:
-                wanted &= side[row + 1 : end] != side[row]
-            wanted = np.flatnonzero(wanted) + row + 1
-            if len(wanted):
-                alike = wanted[sets.similarity(row, wanted[0], wanted[-1] + 1)[wanted - wanted[0]] >= threshold]
-                joined = np.append(label[alike], label[row])
-                group = label[start:end]
-                group[np.isin(group, joined)] = joined.min()
+        while start < len(item):
+            end = int(ends[start])
+            if end - start == 2:
+                if jaccard(*values[start:end]) >= threshold:
+                    label[start + 1] = start
+            elif end - start > 2:
+                _link_tile(Sets(values[start:end]), label[start:end], side[start:end] if cross[start] else None, threshold)
+            start = end
         linked = np.flatnonzero(label != np.arange(len(item)))
         if len(linked):
             yield pa.RecordBatch.from_arrays([pa.array(item[linked]), pa.array(item[label[linked]])], ["src", "dst"])
 
     return work
+
+
+def _link_tile(sets: Sets, label: np.ndarray, side: np.ndarray | None, threshold: float) -> None:
+    """Give linked texts of a tile the same label; with ``side``, only texts of different sides are compared."""
+    for text in range(len(label) - 1):
+        # Texts that are linked already, through others, need no comparison.
+        wanted = label[text + 1 :] != label[text]
+        if side is not None:
+            wanted &= side[text + 1 :] != side[text]
+        wanted = np.flatnonzero(wanted) + text + 1
+        if len(wanted):
+            alike = wanted[sets.similarity(text, wanted[0], wanted[-1] + 1)[wanted - wanted[0]] >= threshold]
+            if len(alike):
+                joined = np.append(label[alike], label[text])
+                label[np.isin(label, joined)] = joined.min()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm.codes import U64, blocks, min_hashes, mix, permutations, word_hashes, word_shingles
-from labtally.llm.near import BAND_SHIFT, TILE, band_buckets, by_tile, group_ends, pairs, repeated, roots, text_sets, tiles
+from labtally.llm.near import BAND_SHIFT, TILE, Sets, band_buckets, by_tile, distinct_shingles, group_ends, pairs, repeated, roots, tiles
 from labtally.operators.graph import connected_components
 from labtally.session import ensure_checkpoint_dir
 
@@ -126,14 +126,17 @@ def _verify(words: int, threshold: float):
     def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.filter(pa.array(~repeated(table)))
         ends, item, copies = group_ends(table), table["item"].to_numpy(), table["copies"].to_numpy()
-        sets = text_sets(table["text"].to_pylist(), word_shingles, words)
+        values = distinct_shingles(table["text"].to_pylist(), word_shingles, words)
         partners = table["partners"].combine_chunks()
         offsets, partners = partners.offsets.to_numpy(), partners.values.to_numpy()
-        found = [(np.zeros(0, np.int64),) * 2]
+        found, start, sets = [(np.zeros(0, np.int64),) * 2], 0, None
         for row in np.flatnonzero(np.diff(offsets)):
             right = row + 1 + np.searchsorted(item[row + 1 : ends[row]], partners[offsets[row] : offsets[row + 1]])
+            if ends[row] != ends[start] or sets is None:
+                start = int(np.searchsorted(ends, ends[row]))
+                sets = Sets(values[start : ends[row]])
             low, high = right.min(), right.max() + 1
-            right = right[sets.similarity(row, low, high)[right - low] >= threshold]
+            right = right[sets.similarity(row - start, low - start, high - start)[right - low] >= threshold]
             found.append((np.full(len(right), row), right))
         left, right = (np.concatenate(x) for x in zip(*found, strict=True))
         links = np.bincount(left, copies[right], len(item)) + np.bincount(right, copies[left], len(item))
@@ -168,7 +171,7 @@ def similar_documents(
     same = ["content", "content_2"]
     classes = signed.groupBy(*same).agg(F.min("doc_id").alias("item"), F.count(F.lit(1)).alias("copies"))
     first = signed.join(classes.withColumnRenamed("item", "doc_id"), [*same, "doc_id"]).withColumnRenamed("doc_id", "item")
-    keys = first.select(F.explode("buckets").alias("bucket"), "item").distinct()
+    keys = first.select(F.explode("buckets").alias("bucket"), "item")
     near = by_tile(
         tiles(keys).join(first.select("item", "copies", "signature"), "item"),
         _prune(threshold, tolerance),
