@@ -9,11 +9,12 @@ keeps one line: the first in the document with the smallest id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.llm.codes import blocks, char_shingles, min_hashes, permutations
@@ -25,6 +26,8 @@ SHINGLE = 8
 THRESHOLD = 0.8
 #: 12 bands of 4 values find a pair at the threshold with a chance of 0.998.
 BANDS, ROWS = 12, 4
+#: Size of the filter for lines that may be similar to another: 4 MB.
+FILTER_BITS = 1 << 25
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -43,6 +46,25 @@ def _line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel().view(np.int64)), pa.array(item)], ["bucket", "item"])
 
 
+def _among(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A test that all ``wanted`` items pass and most others fail, so that few lines are shuffled.
+
+    It is a table of ``FILTER_BITS`` bits, whatever the number of items.
+    """
+    word = F.shiftrightunsigned("item", 6).bitwiseAND(FILTER_BITS // 64 - 1)
+    words = wanted.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(item & 63 as int)))").alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"]] = words["bits"]
+
+    @F.pandas_udf("boolean")
+    def test(items: pd.Series) -> pd.Series:
+        values = items.to_numpy().view(np.uint64)
+        held = table[(values >> np.uint64(6)) & np.uint64(len(table) - 1)].view(np.uint64)
+        return pd.Series((held >> (values & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return test
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, removed)``: the numbers, from 0, of the lines that another line stands for."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -53,7 +75,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     held = places.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     # One copy of each line that shares a bucket with another line.
     wanted = held.join(found.select("item").distinct(), "item").select("item", "doc_id")
-    texts = lines.select("item", "doc_id", "line").join(wanted.hint("shuffle_hash"), ["item", "doc_id"])
+    likely = lines.where(_among(wanted)(F.col("item"))).select("item", "doc_id", "line")
+    texts = likely.join(wanted.hint("shuffle_hash"), ["item", "doc_id"])
     links = by_tile(found.join(texts.select("item", "line"), "item"), link_similar("line", char_shingles, SHINGLE, threshold), "src long, dst long")
     groups = connected_components(links).withColumnRenamed("node", "item")
     shared = (
