@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtally.session import ensure_checkpoint_dir
+
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (3, 1, 2)
 #: Words of the mix for each word of the corpus, and the most that a source gives of each of its words.
@@ -22,6 +24,8 @@ TOTAL_SHARE = 1.5
 MOST_EPOCHS = 2.0
 #: Slices for each factor e between keys: the fullest has about 1/2700 of a source's rows.
 SLICES = 1000
+#: The plan, about 100 bytes for each source, is sent to every task up to so many sources.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -79,6 +83,7 @@ def mix_sources(
     neighbours in the sample.  Null sources are one source.  Columns of
     ``docs`` with the names above are replaced.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("size", "source_size", "target", "copies", "taken")
     weight = F.greatest(F.coalesce(quality if quality is not None else text_quality(F.col("text")), F.lit(1e-6)), F.lit(1e-6))
     uniform = (F.xxhash64(F.lit(seed), F.col("doc_id")).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
@@ -113,6 +118,10 @@ def mix_sources(
         )
     )
     plan = plan.join(cuts.withColumnRenamed("_source", "_cut_source"), F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
+    plan = plan.drop("_cut_source").checkpoint()
+    # The documents stay where they are unless there are very many sources.
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     sampled = (F.col("_slice") < F.col("_last_slice")) | ((F.col("_slice") == F.col("_last_slice")) & (F.col("_key") <= F.col("_last_key")))
     return (
         keyed.join(plan, same_source)
