@@ -71,6 +71,8 @@ def folded(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Every text ends with one space and no text starts with one, so an empty
     text is a single space.
     """
+    if not len(texts):
+        return np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
     codes, starts = code_points(texts)
     letters = fold_table()[codes]
     keep = letters != 0

@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return (
         repeats.withColumn("first", first)
         .where("doc_id != keeper or line_no != first")
-        .groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
+        .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     )
 
 

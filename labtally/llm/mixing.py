@@ -90,7 +90,8 @@ def mix_sources(
     keyed = docs.withColumn("size", word_count(F.col("text"))).withColumn("_key", -F.log(uniform) / weight)
     keyed = keyed.withColumn("_slice", F.floor(F.log("_key") * SLICES))
 
-    slices = keyed.groupBy("source", "_slice").agg(F.sum("size").alias("slice_size"))
+    keys = keyed.select("source", "_slice", "_key", "size").checkpoint()
+    slices = keys.groupBy("source", "_slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, total_share, most)
     plan = targets.select(
         F.col("source").alias("_source"),
@@ -110,8 +111,7 @@ def mix_sources(
     )
     in_order = Window.partitionBy("_source").orderBy("_key", "size").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        keyed.select("source", "_slice", "_key", "size")
-        .join(reached, same_source & (F.col("_slice") == F.col("_last_slice")))
+        keys.join(reached, same_source & (F.col("_slice") == F.col("_last_slice")))
         .withColumn("_middle", F.col("_before") + F.coalesce(F.sum("size").over(in_order), F.lit(0)) + F.col("size") / 2)
         .groupBy("_source").agg(
             F.first("_last_slice").alias("_last_slice"), F.max(F.when(F.col("_middle") <= F.col("_rest"), F.col("_key"))).alias("_last_key")

@@ -63,7 +63,7 @@ class ToxicityModel:
     """``shared``: kinds of characters before each slot; ``counts``: documents by half, label and slot."""
 
     def __init__(self, shared: np.ndarray, counts: np.ndarray):
-        backoff = (shared + 0.5) / (shared + 0.5).sum()
+        backoff = (shared + 0.5) / (shared + 0.5).sum(dtype=np.float64)
         self.halves = [_evidence(backoff, counts[1 - half]) for half in (0, 1)]
         self.evidence = _evidence(backoff, counts.sum(axis=0))
         self.curve = (0.0, 0.0)
@@ -94,7 +94,7 @@ def _evidence(backoff: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The difference of the two models' log-likelihoods for each slot."""
     logs = []
     for own in counts:
-        total = max(own.sum(), 1)
+        total = max(own.sum(dtype=np.float64), 1)
         spare = DISCOUNT * np.count_nonzero(own) if own.any() else 1.0
         logs.append(np.log((np.maximum(own - DISCOUNT, 0) + spare * backoff) / total))
     if not counts[0].any() or not counts[1].any():
@@ -130,13 +130,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce("group", F.lit(-1)).alias("group"))
     counted = (
         marked.mapInArrow(_count, "slot int, before long, n0 int, n1 int, n2 int, n3 int")
-        .groupBy("slot").agg(F.expr("bit_count(bit_or(before))").alias("before"), *[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)])
+        .groupBy("slot").agg(F.expr("cast(bit_count(bit_or(before)) as tinyint)").alias("before"), *[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)])
         .toPandas()
     )
-    shared, counts = np.zeros(1 << SLOT_BITS), np.zeros((4, 1 << SLOT_BITS))
+    shared, counts = np.zeros(1 << SLOT_BITS, np.float32), np.zeros((4, 1 << SLOT_BITS), np.float32)
     shared[counted["slot"]] = counted["before"]
     for i in range(4):
         counts[i, counted["slot"]] = counted[f"n{i}"]
+    del counted
     model = ToxicityModel(shared, counts.reshape(2, 2, -1))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
