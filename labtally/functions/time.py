@@ -62,9 +62,19 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, epoch)
 
 
+# Where the text of a timestamp holds each field: 1-based position and width.
+_ISO_PLACES = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+
+
 def format_ts(ts: Column, pattern: str) -> Column:
-    """Format a timestamp; null stays null."""
-    return F.date_format(ts, pattern)
+    """Format a naive timestamp (letters yyyy MM dd HH mm ss); null stays null.
+
+    The text comes from the wall-clock value itself, so it is the same in every
+    session time zone.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    parts = [F.substring(text, *_ISO_PLACES[p]) if p in _ISO_PLACES else F.lit(p) for p in re.split("(yyyy|MM|dd|HH|mm|ss)", pattern) if p]
+    return F.concat(*parts)
 
 
 # Pattern letters ``parse_ts`` understands, each a fixed number of digits.
@@ -73,7 +83,7 @@ _FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
 
 def _pattern_layout(pattern: str) -> tuple[str, dict[str, tuple[int, int]]]:
     """Shape regex of a fixed-width pattern and the 1-based position and width of each field."""
-    regex, fields, i, pos = "^", {}, 0, 1
+    regex, fields, i, pos = r"\A", {}, 0, 1
     while i < len(pattern):
         for token, width in _FIELDS.items():
             if pattern.startswith(token, i):
@@ -84,7 +94,7 @@ def _pattern_layout(pattern: str) -> tuple[str, dict[str, tuple[int, int]]]:
         else:
             regex += re.escape(pattern[i])
             i, pos = i + 1, pos + 1
-    return regex + "$", fields
+    return regex + r"\z", fields
 
 
 def parse_ts(text: Column, pattern: str) -> Column:
@@ -94,9 +104,11 @@ def parse_ts(text: Column, pattern: str) -> Column:
     One regular expression checks the shape; the fields are then read by
     position and assembled without any time zone, so a wall-clock time is kept
     as written even where a daylight-saving change would skip it.  Empty text,
-    text of another shape and impossible dates (such as February 30) give null.
+    text of another shape and impossible times (such as February 30 or second 60)
+    give null.
     """
     regex, fields = _pattern_layout(pattern)
     part = {tok: F.substring(text, pos, width).try_cast("int") for tok, (pos, width) in fields.items()}
     built = F.try_make_timestamp_ntz(part["yyyy"], part["MM"], part["dd"], part["HH"], part["mm"], part["ss"])
-    return F.when(F.coalesce(text.rlike(regex), F.lit(False)), built).cast("timestamp_ntz")
+    real = text.rlike(regex) & (part["ss"] < 60) if "ss" in part else text.rlike(regex)
+    return F.when(F.coalesce(real, F.lit(False)), built).cast("timestamp_ntz")

@@ -15,9 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.functions.time import as_of_literal, days_between, month_start
+from labtally.functions.time import as_of_literal, days_between, month_start, to_epoch_seconds
 from labtally.operators.facts import counted_rows, counted_rows_in_window
-from labtally.session import ensure_checkpoint_dir
 from labtally.spec import Catalogue
 
 
@@ -183,70 +182,25 @@ SESSION_GAP_SECONDS = 2 * 3600
 def reservation_sessions(reservations: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per ``(site, email)``: a new one starts after a gap longer than
     ``gap_seconds`` between consecutive start times (equal times never split)."""
-    times = (
-        reservations.where(F.col("email").isNotNull() & F.col("start_ts").isNotNull())
-        .groupBy("site", "email", "start_ts")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    known = F.col("email").isNotNull() & F.col("start_ts").isNotNull()
+    times = reservations.where(known).select("site", "email", "start_ts", F.lit(1).alias("rows"))
     return sessions_from_times(times, gap_seconds)
 
 
 def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions from distinct start times with row counts (``site, email,
-    start_ts, rows``).
-
-    Times are bucketed by ``gap_seconds``.  Every time is also copied into the
-    next bucket as context, so ordering one bucket gives each time its
-    predecessor (which is in the same or the previous bucket, or more than a
-    gap away).  The start of a session that runs into a bucket from earlier
-    ones is carried by a running maximum over one summary row per bucket.
-    No task ever orders one person's whole history.
+    """Sessions from start times with row counts (``site, email, start_ts, rows``).
+
+    Two times in the same bucket of ``gap_seconds`` are always in one session, so
+    one row for each bucket is enough to find where sessions start.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    us = F.timestamp_diff("MICROSECOND", epoch, F.col("start_ts"))
-    bucket = F.floor(us / F.lit(gap_seconds * 1_000_000))
-    placed = times.select(
-        "site",
-        "email",
-        "start_ts",
-        "rows",
-        us.alias("_us"),
-        F.explode(
-            F.array(
-                F.struct(bucket.alias("b"), F.lit(False).alias("ctx")),
-                F.struct((bucket + 1).alias("b"), F.lit(True).alias("ctx")),
-            )
-        ).alias("_p"),
-    ).select("site", "email", "start_ts", "rows", "_us", F.col("_p.b").alias("_b"), F.col("_p.ctx").alias("_ctx"))
-    in_bucket = Window.partitionBy("site", "email", "_b").orderBy("_us", F.col("_ctx").desc())
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap_us = F.lit(gap_seconds * 1_000_000)
-    prev = F.lag("_us").over(in_bucket)
-    flagged = placed.withColumn("_starts", ~F.col("_ctx") & (prev.isNull() | ((F.col("_us") - prev) > gap_us)))
-    own = (
-        flagged.withColumn("_start_in", F.max(F.when(F.col("_starts"), F.col("start_ts"))).over(upto))
-        .where(~F.col("_ctx"))
-        .drop("_ctx", "_us")
-    )
-    # Both the per-bucket carry and the final grouping read these flagged
-    # times; a reliable checkpoint writes them once (far smaller than the
-    # facts) instead of scanning and ordering the facts twice.
-    ensure_checkpoint_dir(own.sparkSession)
-    own = own.checkpoint()
-    carry = (
-        own.groupBy("site", "email", "_b")
-        .agg(F.max(F.when(F.col("_starts"), F.col("start_ts"))).alias("_last_start"))
-        .withColumn(
-            "_carry",
-            F.max("_last_start").over(
-                Window.partitionBy("site", "email").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select("site", "email", "_b", "_carry")
-    )
-    sessions = own.join(carry, ["site", "email", "_b"]).withColumn(
-        "session_start", F.coalesce(F.col("_start_in"), F.col("_carry"))
-    )
-    return sessions.groupBy("site", "email", "session_start").agg(
-        F.max("start_ts").alias("session_end"), F.sum("rows").cast("long").alias("reservations")
+    bucket = F.floor(to_epoch_seconds(F.col("start_ts")) / F.lit(gap_seconds))
+    spans = times.groupBy("site", "email", bucket.alias("_bucket")).agg(
+        F.min("start_ts").alias("_first"), F.max("start_ts").alias("_last"), F.sum("rows").alias("rows")
+    )
+    in_time = Window.partitionBy("site", "email").orderBy("_bucket")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_time), F.col("_first"))
+    starts = F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), F.col("_first"))
+    placed = spans.withColumn("_starts", starts).withColumn("session_start", F.max("_starts").over(in_time))
+    return placed.groupBy("site", "email", "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("rows").cast("long").alias("reservations")
     )

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from labtally.session import ensure_checkpoint_dir
 
-# A safety stop: the rounds needed grow with log(n)^2, far below this bound.
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as ``(a, b)`` with ``a > b``; self loops dropped."""
@@ -66,12 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = _canonical(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return e.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

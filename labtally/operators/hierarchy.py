@@ -9,14 +9,13 @@ texts ends because a pair is never added twice.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.session import ensure_checkpoint_dir
 
-# A safety stop far above any real management depth.
-MAX_DEPTH = 100
-
 
 def ancestor_pairs(report: DataFrame) -> DataFrame:
     """``(user_name, ancestor, depth)`` for every manager above each person."""
@@ -28,7 +27,7 @@ def ancestor_pairs(report: DataFrame) -> DataFrame:
         F.col("_child").alias("user_name"), F.col("_parent").alias("ancestor"), F.lit(1).alias("depth")
     ).where(F.col("user_name") != F.col("ancestor")).checkpoint()
     pairs = frontier
-    for depth in range(2, MAX_DEPTH + 2):
+    for depth in count(2):
         step = (
             frontier.join(edges, frontier["ancestor"] == edges["_child"])
             .select("user_name", F.col("_parent").alias("ancestor"), F.lit(depth).alias("depth"))
@@ -40,7 +39,6 @@ def ancestor_pairs(report: DataFrame) -> DataFrame:
             return pairs
         pairs = pairs.unionByName(fresh).checkpoint()
         frontier = fresh
-    raise RuntimeError("management chains deeper than the safety limit")
 
 
 def manager_chain_rollup(report: DataFrame) -> DataFrame:

@@ -104,9 +104,9 @@ def stored_report_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     catalogue = Catalogue.from_frame(read_table(spark, tables_dir, "lab_catalog"))
     output_dir = output_dir or new_run_dir(spark, "stored-reports")
     typed, _ = ingest_stored_reports(spark, read_table(spark, tables_dir, "site_report_exports"), catalogue, output_dir)
-    cols = ["site", "exported_at", "line_no", "user_name", "manager", "region", "location", "total_count",
-            *catalogue.measure_columns()]
-    return spark.read.parquet(typed).select(*cols)
+    # The declared schema keeps site names text and reads a table without rows.
+    schema = parse_exports(read_table(spark, tables_dir, "site_report_exports"), catalogue).drop("problem").schema
+    return spark.read.schema(schema).parquet(typed).select(*schema.fieldNames())
 
 
 def month_starts(first: date, last: date) -> list[date]:

@@ -3,13 +3,10 @@
 Lines are assembled from column expressions and written by Spark's text
 writer with CR LF line ends.  Fields use minimal quoting: only a field with a
 comma, double quote, CR or LF is quoted, with inner quotes doubled.  Every
-file is a single file in its folder, header first; the consolidated file
-keeps the report's order and starts with a UTF-8 byte-order mark so that
-spreadsheet programs read it as UTF-8.
-
-A file needs one writer, so the final stage writes from one task; the lines
-reach it already formatted (and, for the consolidated file, sorted by the
-distributed sort before it).
+report is a single file, header first; the consolidated file keeps the report's
+order and starts with a UTF-8 byte-order mark so that spreadsheet programs read
+it as UTF-8.  A new report replaces an earlier file of its name and leaves all
+other files in the folder alone.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 
 from labtally.functions.text import csv_field
 from labtally.functions.time import format_ts
+from labtally.session import new_run_dir
 from labtally.spec import CSV_DATE_FORMAT, EXCHANGE_DATE_FORMAT, Catalogue
 
 BOM = "﻿"
@@ -46,33 +44,31 @@ def format_lines(
     return report.select(*[F.col(k).alias(f"_{k}") for k in (keep or [])], F.concat_ws(",", *fields).alias("line"))
 
 
-def _write_single_file(
-    spark: SparkSession, lines: DataFrame, order: list, folder: str, file_name: str, mode: str
-) -> str:
-    """Write ``line`` in ``order`` as one file.
+def _write_single_file(spark: SparkSession, header: str | None, lines: DataFrame, folder: str, file_name: str) -> str:
+    """Write the header and the lines, in their order, as one file; an earlier file of that name is replaced.
 
-    The distributed sort runs first; the one writer task then re-sorts its
-    already ordered input, which keeps the order whatever the partition
-    layout and costs a linear pass on sorted runs.
+    Tasks write the lines as parts in a new folder.  Only the bytes of the parts
+    pass through one place, where they are joined in order.
     """
-    (
-        lines.orderBy(*order)
-        .coalesce(1)
-        .sortWithinPartitions(*order)
-        .select("line")
-        .write.mode(mode)
-        .option("lineSep", LINE_END)
-        .text(folder)
-    )
-    return _name_single_part(spark, folder, file_name)
-
-
-def _with_header(spark: SparkSession, header: str, body: DataFrame, keys: list) -> DataFrame:
-    """Put the header line in section 0 and the body in section 1."""
-    head = spark.createDataFrame([(header,)], "line string").select(
-        F.lit(0).alias("_section"), *[F.lit(None).cast(dt).alias(n) for n, dt in keys], "line"
-    )
-    return head.unionByName(body.withColumn("_section", F.lit(1)))
+    staging = new_run_dir(spark, "csv-parts")
+    lines.select("line").write.option("lineSep", LINE_END).text(staging)
+    jvm, parts_path, parts_fs = _hadoop_fs(spark, staging)
+    _, target, fs = _hadoop_fs(spark, f"{folder.rstrip('/')}/{file_name}")
+    parts = sorted((s.getPath() for s in parts_fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    out = fs.create(target, True)
+    try:
+        if header is not None:
+            out.write(bytearray((header + LINE_END).encode("utf-8")))
+        for part in parts:
+            source = parts_fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    parts_fs.delete(parts_path, True)
+    return fs.makeQualified(target).toString()
 
 
 def _hadoop_fs(spark: SparkSession, folder: str):
@@ -81,18 +77,6 @@ def _hadoop_fs(spark: SparkSession, folder: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _name_single_part(spark: SparkSession, folder: str, file_name: str) -> str:
-    """Give the one part file its file name, so the folder holds one ``.csv``."""
-    jvm, path, fs = _hadoop_fs(spark, folder)
-    parts = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(path, file_name)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not name the report file in {folder}")
-    return target.toString()
-
-
 def write_consolidated_csv(
     spark: SparkSession,
     report: DataFrame,
@@ -100,7 +84,6 @@ def write_consolidated_csv(
     folder: str,
     include_region: bool = True,
     file_name: str = "usage_report.csv",
-    mode: str = "errorifexists",
 ) -> str:
     """Write the consolidated report as one UTF-8 CSV with a byte-order mark.
 
@@ -113,9 +96,7 @@ def write_consolidated_csv(
     body = format_lines(
         report, columns, set(catalogue.last_columns()), CSV_DATE_FORMAT, keep=["total_count", "user_name"]
     )
-    lines = _with_header(spark, header, body, [("_total_count", "long"), ("_user_name", "string")])
-    order = [F.col("_section"), F.col("_total_count").desc(), F.col("_user_name").asc()]
-    return _write_single_file(spark, lines, order, folder, file_name, mode)
+    return _write_single_file(spark, header, body.orderBy(F.col("_total_count").desc(), F.col("_user_name").asc()), folder, file_name)
 
 
 def write_site_report_csv(
@@ -125,7 +106,6 @@ def write_site_report_csv(
     folder: str,
     header: bool = True,
     file_name: str = "site_report.csv",
-    mode: str = "errorifexists",
 ) -> str:
     """Write a site report as exchanged between sites: positional header
     (dates numbered ``Last Reservation.1`` on), dates as ``yyyy/MM/dd HH:mm:ss``,
@@ -133,11 +113,8 @@ def write_site_report_csv(
     to other exchange files.  Returns the file's path."""
     columns = catalogue.report_columns(True)
     body = format_lines(report, columns, set(catalogue.last_columns()), EXCHANGE_DATE_FORMAT)
-    if header:
-        lines = _with_header(spark, _header_line(catalogue.positional_headers()), body, [])
-    else:
-        lines = body.withColumn("_section", F.lit(1))
-    return _write_single_file(spark, lines, [F.col("_section")], folder, file_name, mode)
+    names = _header_line(catalogue.positional_headers()) if header else None
+    return _write_single_file(spark, names, body, folder, file_name)
 
 
 def _starts_with_bom(spark: SparkSession, file_path: str) -> bool:

@@ -78,34 +78,36 @@ class CurrentStateTable:
         location = self.batches.new_location("data", unit)
         latest_rows(rows.select(*RESERVATIONS_SCHEMA.fieldNames())).write.parquet(location)
         self.batches.record(unit, location)
-        if self.compact_every and self._batches_since_snapshot() >= self.compact_every:
+        if self.compact_every and len(self._open_batches()[1]) >= self.compact_every:
             self.compact()
         return True
 
-    def _batches_since_snapshot(self) -> int:
-        snaps = self.snapshots.committed_units()
-        upto = max(snaps) if snaps else None
-        return sum(1 for u in self.batches.committed_units() if upto is None or u > upto)
+    def _open_batches(self) -> tuple[str | None, list[str]]:
+        """The last snapshot and the committed batches that it does not hold, whatever their numbers."""
+        snapshots = self.snapshots.latest()
+        last = max(snapshots) if snapshots else None
+        folded = set(snapshots[last].note.split()) if last else set()
+        return last, sorted(self.batches.committed_units() - folded)
 
     def current(self) -> DataFrame:
-        snaps = self.snapshots.latest()
-        upto = max(snaps) if snaps else None
-        batch_units = sorted(u for u in self.batches.committed_units() if upto is None or u > upto)
-        parts = [self.batches.read(RESERVATIONS_SCHEMA, batch_units)]
-        if upto is not None:
-            parts.append(self.snapshots.read(RESERVATIONS_SCHEMA, [upto]))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._state(*self._open_batches())
+
+    def _state(self, snapshot: str | None, batches: list[str]) -> DataFrame:
+        rows = self.batches.read(RESERVATIONS_SCHEMA, batches)
+        if snapshot is not None:
+            rows = rows.unionByName(self.snapshots.read(RESERVATIONS_SCHEMA, [snapshot]))
         return latest_rows(rows)
 
     def compact(self) -> None:
         """Fold every committed batch into a new snapshot, bounding read cost."""
-        last = self.last_loaded()
-        if last is None:
+        snapshot, batches = self._open_batches()
+        if not batches:
             return
-        unit = self._unit(last)
+        unit = self._unit(int(snapshot) + 1 if snapshot else 0)
         location = self.snapshots.new_location("data", unit)
-        self.current().write.parquet(location)
-        self.snapshots.record(unit, location)
+        self._state(snapshot, batches).write.parquet(location)
+        folded = self.snapshots.latest()[snapshot].note.split() if snapshot else []
+        self.snapshots.record(unit, location, " ".join([*folded, *batches]))
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from labtally.spec import EXCHANGE_DATE_FORMAT, Catalogue
 
 EXPORT_KEY = ["site", "exported_at", "line_no"]
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _field(i: int) -> Column:

@@ -23,7 +23,9 @@ def shift_months(ts: datetime, months: int) -> datetime:
     return ts.replace(year=year, month=month + 1, day=day)
 
 
-def _text(value: str) -> str:
+def _text(value: str, backslash_escapes: bool) -> str:
+    if backslash_escapes:
+        value = value.replace("\\", "\\\\")
     return "'" + value.replace("'", "''") + "'"
 
 
@@ -38,9 +40,14 @@ def site_report_statement(
     months: int,
     employees_table: str = "employees",
     reservations_table: str = "reservations",
+    backslash_escapes: bool = True,
 ) -> str:
     """The site report as one portable SQL statement over the two site tables, with the
-    catalogue, regions and window bounds written in as literals."""
+    catalogue, regions and window bounds written in as literals.
+
+    ``backslash_escapes`` tells how the database reads a backslash inside quotes: as
+    an escape (MySQL and Spark SQL) or as itself (PostgreSQL and the SQL standard).
+    """
     as_of = as_of.replace(microsecond=0)
     lo, hi = _ts(shift_months(as_of, -months)), _ts(as_of)
     counted = f"vm_name IS NOT NULL AND start_ts >= {lo} AND start_ts <= {hi}"
@@ -48,14 +55,14 @@ def site_report_statement(
     per_name = ["SUM(x.total_count) AS total_count"]
     outer = ["COALESCE(f.total_count, 0) AS total_count"]
     for c in catalogue.categories:
-        labs = ", ".join(_text(n) for n in c.lab_names)
+        labs = ", ".join(_text(n, backslash_escapes) for n in c.lab_names)
         per_email.append(f"SUM(CASE WHEN {counted} AND lab IN ({labs}) THEN 1 ELSE 0 END) AS {c.count_col}")
         per_email.append(f"MAX(CASE WHEN lab IN ({labs}) THEN start_ts END) AS {c.last_col}")
         per_name.append(f"SUM(x.{c.count_col}) AS {c.count_col}")
         per_name.append(f"MAX(x.{c.last_col}) AS {c.last_col}")
         outer.append(f"COALESCE(f.{c.count_col}, 0) AS {c.count_col}")
         outer.append(f"f.{c.last_col} AS {c.last_col}")
-    region_list = ", ".join(_text(r) for r in regions) or "NULL"
+    region_list = ", ".join(_text(r, backslash_escapes) for r in regions) or "NULL"
     return f"""SELECT r.full_name AS user_name, r.manager, r.region, r.location,
   {", ".join(outer)}
 FROM (SELECT DISTINCT full_name, manager, region, location FROM {employees_table}

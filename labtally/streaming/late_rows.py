@@ -1,7 +1,8 @@
 """Daily category counts that close, and a side table for rows that come too late.
 
-A day (by start time) closes once the watermark, the latest start time seen
-so far minus the allowed lateness, passes the day's end.  A closed day's
+A day (by start time) closes once the watermark, the latest extraction time seen
+so far minus the allowed lateness, passes the day's end.  Reservations booked
+ahead therefore close no day before it is over.  A closed day's
 count is final and written once.  A row that arrives for a day already
 closed is not counted there; it goes to the late-row table with the batch
 it came in, so nothing is lost and the closed counts never change.
@@ -95,7 +96,7 @@ def start_late_row_watermark(
             F.count(F.lit(1)).alias("reservations")
         )
         _write(tables.open, unit, on_time)
-        batch_max = batch.agg(F.max("start_ts").alias("m")).first().m
+        batch_max = batch.agg(F.max("extracted_at").alias("m")).first().m
         candidates = [w for w in (wm_prev, batch_max - lateness if batch_max else None) if w is not None]
         wm_new = max(candidates) if candidates else None
         if wm_new is not None and wm_new != wm_prev:

@@ -7,9 +7,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from labtally.operators.merge import consolidate
 from labtally.operators.report import usage_report
+from labtally.functions.time import format_ts
 from labtally.sinks.csv import read_lines, write_consolidated_csv, write_site_report_csv
 from tests import fixture_data as fx
 
@@ -58,12 +60,27 @@ def test_read_back_numbers_lines_in_file_order(spark, reports):
     assert got == list(enumerate(expected, start=1))
 
 
-def test_existing_file_is_not_overwritten(spark, reports):
+def test_a_new_report_replaces_only_its_own_file(spark, reports):
     _, merged = reports
     folder = _folder()
-    write_consolidated_csv(spark, merged, fx.CATALOGUE, folder)
-    with pytest.raises(Exception):
-        write_consolidated_csv(spark, merged, fx.CATALOGUE, folder)
+    path = write_consolidated_csv(spark, merged, fx.CATALOGUE, folder)
+    first = _bytes(path)
+    other = path.replace("file:", "").replace("usage_report.csv", "notes.txt")
+    with open(other, "w") as notes:
+        notes.write("kept")
+    assert write_consolidated_csv(spark, merged.limit(1), fx.CATALOGUE, folder) == path
+    assert first.startswith(_bytes(path)) and len(_bytes(path)) < len(first)
+    assert open(other).read() == "kept"
+
+
+def test_dates_are_the_same_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.lit("2025-03-09 02:30:00.5").cast("timestamp_ntz")
+        assert spark.range(1).select(format_ts(ts, "yyyy/MM/dd HH:mm:ss")).first()[0] == "2025/03/09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_site_file_positional_header_and_slash_dates(spark, reports):

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from labtally.functions.time import parse_ts
 from labtally.sources.exports import latest_exports, parse_exports
 from labtally.spec import SITE_REPORT_EXPORTS_SCHEMA
 from tests import fixture_data as fx
@@ -57,3 +60,11 @@ def test_latest_export_per_site(spark):
     df = spark.createDataFrame(LINES, SITE_REPORT_EXPORTS_SCHEMA)
     keys = sorted((r.site, r.exported_at) for r in latest_exports(df).select("site", "exported_at").distinct().collect())
     assert keys == [("x", T1), ("y", T0)]
+
+
+def test_times_that_do_not_exist_are_refused(spark):
+    # Made-up malformed dates.
+    texts = ["2025/01/31 09:00:59", "2025/01/31 09:00:60", "2025/01/31 09:00:00\n", "2025/02/30 09:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed = [r[0] is not None for r in rows.select(parse_ts(F.col("t"), "yyyy/MM/dd HH:mm:ss")).collect()]
+    assert parsed == [True, False, False, False]

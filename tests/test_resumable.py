@@ -83,6 +83,18 @@ def test_current_state_upserts_and_ignores_redelivery(spark):
     }
 
 
+def test_a_batch_with_a_lower_number_is_read_after_compaction(spark):
+    # Made-up extracts that arrive out of order.
+    row = lambda i: [(i, "s", "a@x", "L1", "v1", datetime(2025, 1, 1), datetime(2025, 1, i))]
+    table = CurrentStateTable(spark, _root("order"))
+    table.load_batch(5, _batch(spark, row(5)))
+    table.compact()
+    assert table.load_batch(3, _batch(spark, row(3)))
+    assert {r.reservation_id for r in table.current().collect()} == {3, 5}
+    table.compact()
+    assert {r.reservation_id for r in table.current().collect()} == {3, 5}
+
+
 def test_stream_report_survives_restart(spark):
     emp, res = fx.frames(spark)
     root = _root("stream")
