@@ -59,47 +59,51 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def measure_texts(texts: list[str | None], evidence: np.ndarray) -> np.ndarray:
+    """The mean evidence of the most toxic words of each text; 0 without words."""
+    out = np.zeros(len(texts))
+    for start, block in blocks(texts):
+        slots, codes, starts = _slots(block)
+        first = np.flatnonzero(np.append(True, codes[:-1] == SPACE))
+        length = np.diff(np.append(first, len(codes)))
+        words = np.add.reduceat(evidence[slots], first) / np.sqrt(length)
+        bounds = np.searchsorted(first, starts)
+        for i in range(len(block)):
+            own = words[bounds[i] : bounds[i + 1]]
+            if len(own) > WORDS:
+                own = np.partition(own, len(own) - WORDS)[-WORDS:]
+            # A short text has fewer words, and each missing one counts as ordinary.
+            out[start + i] = own.sum() / WORDS if starts[i + 1] - starts[i] > 1 else 0.0
+    return out
+
+
 class ToxicityModel:
-    """``shared``: kinds of characters before each slot; ``counts``: documents by half, label and slot."""
+    """``shared``: kinds of characters before each slot; ``counts``: documents by half, label and slot (overwritten)."""
 
     def __init__(self, shared: np.ndarray, counts: np.ndarray):
-        backoff = (shared + 0.5) / (shared + 0.5).sum(dtype=np.float64)
+        backoff = shared + np.float32(0.5)
+        backoff /= backoff.sum(dtype=np.float64)
         self.halves = [_evidence(backoff, counts[1 - half]) for half in (0, 1)]
-        self.evidence = _evidence(backoff, counts.sum(axis=0))
+        counts[0] += counts[1]
+        self.evidence = _evidence(backoff, counts[0])
         self.curve = (0.0, 0.0)
 
-    def measure(self, texts: list[str | None], evidence: np.ndarray) -> np.ndarray:
-        """The mean evidence of the most toxic words of each text; 0 without words."""
-        out = np.zeros(len(texts))
-        for start, block in blocks(texts):
-            slots, codes, starts = _slots(block)
-            first = np.flatnonzero(np.append(True, codes[:-1] == SPACE))
-            length = np.diff(np.append(first, len(codes)))
-            words = np.add.reduceat(evidence[slots], first) / np.sqrt(length)
-            bounds = np.searchsorted(first, starts)
-            for i in range(len(block)):
-                own = words[bounds[i] : bounds[i + 1]]
-                if len(own) > WORDS:
-                    own = np.partition(own, len(own) - WORDS)[-WORDS:]
-                # A short text has fewer words, and each missing one counts as ordinary.
-                out[start + i] = own.sum() / WORDS if starts[i + 1] - starts[i] > 1 else 0.0
-        return out
-
     def score(self, texts: list[str | None]) -> np.ndarray:
         slope, offset = self.curve
-        return 1 / (1 + np.exp(-np.clip(self.measure(texts, self.evidence) * slope + offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(measure_texts(texts, self.evidence) * slope + offset, -30, 30)))
 
 
 def _evidence(backoff: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The difference of the two models' log-likelihoods for each slot."""
-    logs = []
-    for own in counts:
-        total = max(own.sum(dtype=np.float64), 1)
-        spare = DISCOUNT * np.count_nonzero(own) if own.any() else 1.0
-        logs.append(np.log((np.maximum(own - DISCOUNT, 0) + spare * backoff) / total))
     if not counts[0].any() or not counts[1].any():
         return np.zeros(len(backoff), np.float32)
-    return (logs[1] - logs[0]).astype(np.float32)
+    logs = []
+    for own in counts:
+        chance = np.maximum(own - np.float32(DISCOUNT), 0)
+        chance += backoff * np.float32(DISCOUNT * np.count_nonzero(own))
+        chance /= own.sum(dtype=np.float64)
+        logs.append(np.log(chance, out=chance))
+    return logs[1] - logs[0]
 
 
 def fit_curve(measured: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -131,25 +135,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counted = (
         marked.mapInArrow(_count, "slot int, before long, n0 int, n1 int, n2 int, n3 int")
         .groupBy("slot").agg(F.expr("cast(bit_count(bit_or(before)) as tinyint)").alias("before"), *[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)])
-        .toPandas()
+        .toArrow()
     )
+    slots = counted["slot"].to_numpy()
     shared, counts = np.zeros(1 << SLOT_BITS, np.float32), np.zeros((4, 1 << SLOT_BITS), np.float32)
-    shared[counted["slot"]] = counted["before"]
+    shared[slots] = counted["before"].to_numpy()
     for i in range(4):
-        counts[i, counted["slot"]] = counted[f"n{i}"]
-    del counted
+        counts[i, slots] = counted[f"n{i}"].to_numpy()
+    del counted, slots
     model = ToxicityModel(shared, counts.reshape(2, 2, -1))
+    del shared, counts
+    other_half = model.halves
+    del model.halves
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, halves = frame["text"].tolist(), frame["half"].to_numpy()
-            both = [model.measure(texts, evidence) for evidence in model.halves]
+            both = [measure_texts(texts, evidence) for evidence in other_half]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "label": frame["label"], "measured": np.where(halves == 0, *both)})
 
     rows = known.select("doc_id", "text", "label", "half").mapInPandas(measure, "doc_id long, label int, measured double").toPandas()
     rows = rows.sort_values(["doc_id", "measured"])
     model.curve = fit_curve(rows["measured"].to_numpy(), rows["label"].to_numpy(np.float64))
-    model.halves = []
     return model
 
 
