@@ -1,17 +1,10 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared in lower case and without punctuation, in two ways.  One is by
-their sets of eight-character shingles: MinHash signatures in many short bands
-bring together nearly every pair of lines that is 0.8 similar, and each such pair is
-verified on the exact Jaccard similarity.  In a short line a single word changes
-too many shingles for that, so lines of five words or more are also linked when
-they differ in one word, replaced, added or left out.  Lines of fewer words, as those
-of scripts without spaces, are linked when they differ in one character of 20 or
-more.  Such lines have a key in common, made of all other words or characters, so
-every pair is found without comparing lines.
-
-Linked lines form components, and each component keeps one line: the first in the
-document with the smallest id.
+Lines are compared by their sets of four-character shingles, in lower case and
+without punctuation.  MinHash signatures in many short bands bring together
+nearly every pair of lines that is 0.8 similar; each such pair is verified on the
+exact Jaccard similarity.  Linked lines form components, and each component
+keeps one line: the first in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -24,19 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.llm.codes import U64, blocks, char_shingles, folded, min_hashes, mix, permutations, word_hashes
+from labtally.llm.codes import blocks, char_shingles, min_hashes, permutations
 from labtally.llm.near import band_buckets, by_tile, link_similar, tiles
 from labtally.operators.graph import connected_components
 from labtally.session import ensure_checkpoint_dir
 
-SHINGLE = 8
+SHINGLE = 4
 THRESHOLD = 0.8
 #: 12 bands of 4 values find a pair at the threshold with a chance of 0.998.
 BANDS, ROWS = 12, 4
-#: Of two lines that differ in one word, the longer has so many words at least.
-FEWEST_WORDS = 5
-#: The same for characters, in lines of fewer words; the space that closes a folded line counts.
-FEWEST_CHARACTERS = 21
 #: Size of the filter for lines that may be similar to another: 4 MB.
 FILTER_BITS = 1 << 25
 
@@ -57,124 +46,25 @@ def _line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel().view(np.int64)), pa.array(item)], ["bucket", "item"])
 
 
-def _filter_table(wanted: DataFrame, column: str) -> np.ndarray:
-    """A table of ``FILTER_BITS`` bits, whatever the number of rows, with the bit of each value of ``column`` set."""
-    word = F.shiftrightunsigned(column, 6).bitwiseAND(FILTER_BITS // 64 - 1)
-    words = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(`{column}` & 63 as int)))").alias("bits")).toPandas()
+def _among(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A test that all ``wanted`` items pass and most others fail, so that few lines are shuffled.
+
+    It is a table of ``FILTER_BITS`` bits, whatever the number of items.
+    """
+    word = F.shiftrightunsigned("item", 6).bitwiseAND(FILTER_BITS // 64 - 1)
+    words = wanted.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(item & 63 as int)))").alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[words["word"]] = words["bits"]
-    return table
-
-
-def _in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """True for all values that the table was made from, and for few others."""
-    held = table[(values >> U64(6)) & U64(len(table) - 1)].view(U64)
-    return (held >> (values & U64(63)) & U64(1)).astype(bool)
-
-
-def _among(wanted: DataFrame) -> Callable[[Column], Column]:
-    """A test that all ``wanted`` items pass and most others fail, so that few lines are shuffled."""
-    table = _filter_table(wanted, "item")
 
     @F.pandas_udf("boolean")
     def test(items: pd.Series) -> pd.Series:
-        return pd.Series(_in_table(table, items.to_numpy().view(U64)))
+        values = items.to_numpy().view(np.uint64)
+        held = table[(values >> np.uint64(6)) & np.uint64(len(table) - 1)].view(np.uint64)
+        return pd.Series((held >> (values & np.uint64(63)) & np.uint64(1)).astype(bool))
 
     return test
 
 
-class _Parts:
-    """Hashes of lines of which parts are left out, each a polynomial of the hashes of the other parts.
-
-    The parts are words or characters; ``first`` has the number of the first part of
-    each line, and one more.  Only lines of ``fewest`` parts are linked, or one less if
-    the other line has a part more.
-    """
-
-    BASE = 0x9E3779B97F4A7C15
-
-    def __init__(self, hashes: np.ndarray, first: np.ndarray, fewest: int):
-        self.first, self.size, self.fewest = first, np.diff(first), fewest
-        self.line = np.repeat(np.arange(len(self.size)), self.size)
-        self.place = np.arange(len(hashes)) - first[self.line]
-        longest = int(self.size.max(initial=0)) + 1
-        power, self.back = (
-            np.multiply.accumulate(np.append(U64(1), np.full(longest, base, U64))) for base in (self.BASE, pow(self.BASE, -1, 1 << 64))
-        )
-        self.sums = np.append(U64(0), np.cumsum(hashes * power[self.place], dtype=U64))
-
-    def ends(self) -> np.ndarray:
-        """Four keys of 50 bits for each line; lines that differ in one part share one of them.
-
-        They stand for the first and the last parts, a power of two that is less than
-        half, as seen from a partner that is not longer, and from one with a part more.
-        Both views mostly give the same keys.
-        """
-        keys = []
-        start, end = self.first[:-1], self.first[1:]
-        for longer in (self.size, self.size + 1):
-            some = np.minimum(1 << (np.frexp(np.maximum((longer - 1) // 2, 1))[1].astype(np.int64) - 1), self.size)
-            keys.append(mix(self.sums[start + some] - self.sums[start] + mix(2 * some.astype(U64) + U64(1))))
-            keys.append(mix((self.sums[end] - self.sums[end - some]) * self.back[self.size - some] + mix(2 * some.astype(U64) + U64(2))))
-        return np.column_stack(keys) >> U64(14)
-
-    def without_one(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(key, line, centre)`` for the wanted lines: what is left when one part is taken out.
-
-        Lines with a part replaced share the key of its place and the other parts.
-        A line with a part more shares a key with the whole shorter line, which
-        is the centre of that key.
-        """
-        parts = np.flatnonzero((wanted & (self.size >= self.fewest))[self.line])
-        line, place = self.line[parts], self.place[parts]
-        rest = self.sums[parts] - self.sums[self.first[line]] + (self.sums[self.first[line + 1]] - self.sums[parts + 1]) * self.back[1]
-        whole = np.flatnonzero(wanted & (self.size >= self.fewest - 1))
-        return (
-            mix(np.concatenate((rest + mix(place.astype(U64) + U64(1)), rest, self.sums[self.first[whole + 1]] - self.sums[self.first[whole]]))),
-            np.concatenate((line, line, whole)),
-            np.repeat([True, False, True], [len(line), len(line), len(whole)]),
-        )
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, _Parts]]:
-    """The words of all distinct lines, and the characters of those with few words, each with the items."""
-    for batch in batches:
-        items, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-        for start, block in blocks(batch.column(1).take(pa.array(first)).to_pylist()):
-            words = _Parts(*word_hashes(block), FEWEST_WORDS)
-            yield items[start : start + len(block)], words
-            few = np.flatnonzero((words.size > 0) & (words.size < FEWEST_WORDS))
-            codes, starts, _ = folded([block[i] for i in few])
-            yield items[start + few], _Parts(mix(codes.astype(U64)), starts, FEWEST_CHARACTERS)
-
-
-def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for items, parts in _parts(batches):
-        keys = parts.ends()
-        wanted = np.repeat((parts.size >= parts.fewest - 1)[:, None], 4, axis=1)
-        wanted[:, 2:] &= keys[:, 2:] != keys[:, :2]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[wanted].view(np.int64)), pa.array(items[np.nonzero(wanted)[0]])], ["end", "item"])
-
-
-def _links_but_for_one(lines: DataFrame) -> DataFrame:
-    """``(src, dst)`` items that connect all lines that differ in one word, or one character if they have few words."""
-    texts = lines.select("item", "line")
-    shared = texts.mapInArrow(_ends, "end long, item long").groupBy("end").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    # Both halves of a key have a bit, so that few other lines pass.
-    table = _filter_table(shared.select(F.explode(F.array("end", F.shiftright("end", 25))).alias("end")), "end")
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, parts in _parts(batches):
-            ends = parts.ends()
-            key, line, centre = parts.without_one((_in_table(table, ends) & _in_table(table, ends >> U64(25))).any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(items[line]), pa.array(centre)], ["key", "item", "centre"])
-
-    rows = texts.mapInArrow(keys, "key long not null, item long not null, centre boolean not null").repartition("key")
-    centres = rows.groupBy("key").agg(F.expr("min(item) filter (where centre)").alias("dst"), F.min("item").alias("low"), F.max("item").alias("high"))
-    centres = centres.where("low < high and dst is not null").select("key", "dst")
-    return rows.join(centres.hint("shuffle_hash"), "key").where("item != dst").select(F.col("item").alias("src"), "dst").distinct()
-
-
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, removed)``: the numbers, from 0, of the lines that another line stands for."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -188,7 +78,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     likely = lines.where(_among(wanted)(F.col("item"))).select("item", "doc_id", "line")
     texts = likely.join(wanted.hint("shuffle_hash"), ["item", "doc_id"])
     links = by_tile(found.join(texts.select("item", "line"), "item"), link_similar("line", char_shingles, SHINGLE, threshold), "src long, dst long")
-    groups = connected_components(links.unionByName(_links_but_for_one(lines))).withColumnRenamed("node", "item")
+    groups = connected_components(links).withColumnRenamed("node", "item")
     shared = (
         held.join(groups, "item", "left")
         .where("n > 1 or root is not null")
@@ -209,28 +99,33 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Blank lines always stay.  A null or empty text stays as it is, as does a row
     without an id.  Rows that repeat an id count as one document: they lose
-    the same lines.  Every row and every other column is returned.
+    the same lines.  Every row and every other column is returned; columns of ``docs``
+    named like the two counts are replaced by them.
     """
+    others = [c for c in docs.columns if c not in ("lines_removed", "lines_left")]
+    return _deduped(docs, threshold).select(*[f"doc.{c}" for c in others], "lines_removed", "lines_left")
+
+
+def _deduped(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc``, with its counts of lines."""
     removed = repeated_lines(docs.select("doc_id", "text"), threshold)
-    others = [c for c in docs.columns if c != "text"]
-    joined = docs.select(*others, F.split("text", "\n").alias("_lines")).join(
-        removed.withColumnRenamed("removed", "_removed").hint("shuffle_hash"), "doc_id", "left"
-    )
-    left = F.when(F.col("_removed").isNull(), F.col("_lines")).otherwise(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"), lambda i: F.get("_lines", i))
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    joined = docs.select("doc_id", rest, F.split("text", "\n").alias("lines")).join(removed.hint("shuffle_hash"), "doc_id", "left")
+    left = F.when(F.col("removed").isNull(), F.col("lines")).otherwise(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda i: F.get("lines", i))
     )
-    rest = joined.select(*others, left.alias("_left"), F.coalesce(F.size("_removed"), F.lit(0)).alias("lines_removed"))
-    text = F.array_join("_left", "\n").alias("text")
-    return rest.select(
-        *[text if c == "text" else F.col(c) for c in docs.columns],
+    counted = joined.select("rest", left.alias("left"), F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"))
+    text = F.array_join("left", "\n").alias("text")
+    return counted.select(
+        F.struct(*[text if c == "text" else F.col(f"rest.{c}") for c in docs.columns]).alias("doc"),
         "lines_removed",
-        F.coalesce(F.size(F.filter("_left", lambda line: F.trim(line) != "")), F.lit(0)).alias("lines_left"),
+        F.coalesce(F.size(F.filter("left", lambda line: F.trim(line) != "")), F.lit(0)).alias("lines_left"),
     )
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out; a document of which no line is left goes."""
-    return dedup_lines(docs).where("lines_removed = 0 or lines_left > 0").select(*docs.columns)
+    return _deduped(docs, THRESHOLD).where("lines_removed = 0 or lines_left > 0").select("doc.*")
 
 
 def document_lines(spark, tables_dir: str) -> DataFrame:

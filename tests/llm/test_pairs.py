@@ -94,43 +94,40 @@ def test_lines_keep_their_first_occurrence(spark, copies):
     assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()} == {2, 3, 5, 8, 9}
 
 
-# Invented short lines: a changed letter, a replaced, added or missing word, two changed words, few words, no spaces.
+# Invented short lines: some differ in one word that changes what is said, others hardly at all.
 SHORT = [
-    "The ferry leaves at nine", "The ferry leaves at seven", "The ferry leaves at", "A ferry leaves at noon",
-    "Please close the garden gate", "Please close the garden gates!", "Please close the old garden gate", "please, close the gate",
-    "Now read the last page twice", "Then read the last page", "read the last page twice now", "Chapter 1", "Chapter 2", "one two three four", "one two three five",
-    "Stir the soup and add salt", "Stir the stew and add salt", "Stir the stew and add pepper", "We met her brother in Oslo last May", "We met her brother in Oslo last June",
-    "Subscribe to our newsletter", "Subscribe to our newsleter", "Subscribe to her newsletters",
-    "今天早上我们在车站等了很久才坐上去海边的火车", "今天早上他们在车站等了很久才坐上去海边的火车",
+    "The answer to question one is true", "The answer to question one is false", "Born in Paris in 1970", "Born in Paris in 1985",
+    "Water boils at 100 degrees", "Water boils at 212 degrees", "Patient is allergic to penicillin", "Patient is not allergic to penicillin",
+    "Subscribe to our newsletter to get all the news", "Subscribe to our newsletters to get all the news!", "subscribe to our newsletter, to get all the news.",
+    "Chapter 1", "Chapter 2", "chapter 1:", "We met her brother in Oslo last May when it rained", "We met her brothers in Oslo last May when it rained",
+    "今天早上我们在车站等了很久才坐上去海边的火车", "今天早上我们在车站等了很久才坐上去海边的火车了", "...", "---", "a", "A.", "b",
 ]
 
 
-def one_apart(one: str, other: str) -> bool:
-    """Whether two lines differ in one word of five or more, or, with fewer words, in one character of 20 or more."""
-    short, long = sorted((re.findall(r"[^\W_]+", t.lower()) for t in (one, other)), key=len)
-    if len(long) < 5:
-        short, long = sorted((" ".join(short), " ".join(long)), key=len)
-        if len(long) < 20:
-            return False
-    if len(short) == len(long):
-        return sum(a != b for a, b in zip(short, long, strict=True)) <= 1
-    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
-
-
 def character_similarity(one: str, other: str) -> float:
     folded = [" ".join(re.findall(r"[^\W_]+", t.lower())) + " " for t in (one, other)]
-    a, b = ({t[i : i + 8] for i in range(max(1, len(t) - 7))} for t in folded)
+    if " " in folded:
+        return float(one == other)
+    a, b = ({t[i : i + 4] for i in range(max(1, len(t) - 3))} for t in folded)
     return len(a & b) / len(a | b)
 
 
-def test_short_lines_with_one_change_match_brute_force(spark):
+def test_short_lines_match_brute_force(spark):
     root = list(range(len(SHORT)))
     for a, b in itertools.combinations(root[:], 2):
-        if one_apart(SHORT[a], SHORT[b]) or character_similarity(SHORT[a], SHORT[b]) >= 0.8:
+        if character_similarity(SHORT[a], SHORT[b]) >= 0.8:
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
     docs = spark.createDataFrame(list(enumerate(SHORT)), "doc_id long, text string")
     kept = {r.doc_id for r in line_dedup.dedup_lines(docs).where("lines_left = 1").collect()}
     assert kept == set(root)
-    assert {0, 4, 11, 12, 13, 14, 15, 18, 20, 22, 23} <= kept
-    assert not {1, 2, 5, 6, 16, 17, 19, 21, 24} & kept
+    assert set(range(9)) <= kept
+    assert not {9, 10, 13, 15, 17, 21} & kept
+
+
+def test_line_dedup_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a line\na line", 7, 8, "r", "w")], "doc_id long, text string, lines_left long, lines long, removed string, rest string")
+    assert [tuple(r) for r in line_dedup.without_repeated_lines(docs).collect()] == [(1, "a line", 7, 8, "r", "w")]
+    found = line_dedup.dedup_lines(docs)
+    assert found.columns == ["doc_id", "text", "lines", "removed", "rest", "lines_removed", "lines_left"]
+    assert tuple(found.first()) == (1, "a line", 8, "r", "w", 1, 1)
