@@ -108,7 +108,7 @@ def character_similarity(one: str, other: str) -> float:
     folded = [" ".join(re.findall(r"[^\W_]+", t.lower())) + " " for t in (one, other)]
     if " " in folded:
         return float(one == other)
-    a, b = ({t[i : i + 4] for i in range(max(1, len(t) - 3))} for t in folded)
+    a, b = ({t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in folded)
     return len(a & b) / len(a | b)
 
 
