@@ -50,10 +50,20 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(F.to_date(later), F.to_date(earlier)).cast("long")
 
 
+def to_epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a naive timestamp.
+
+    They come from the wall-clock fields, since Spark's time differences read naive
+    times in the session's zone, where a daylight-saving change moves some of them.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECONDS"), ts) * 1_000_000).cast("long")
+
+
 def to_epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a naive timestamp, rounded down."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(1_000_000)).cast("long")
+    return F.floor(to_epoch_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.functions.time import as_of_literal, days_between, month_start, to_epoch_seconds
+from labtally.functions.time import as_of_literal, days_between, month_start, to_epoch_micros, to_epoch_seconds
 from labtally.operators.facts import counted_rows, counted_rows_in_window
 from labtally.spec import Catalogue
 
@@ -198,7 +198,7 @@ def sessions_from_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         F.min("start_ts").alias("_first"), F.max("start_ts").alias("_last"), F.sum("rows").alias("rows")
     )
     in_time = Window.partitionBy("site", "email").orderBy("_bucket")
-    pause = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_time), F.col("_first"))
+    pause = to_epoch_micros(F.col("_first")) - to_epoch_micros(F.lag("_last").over(in_time))
     starts = F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), F.col("_first"))
     placed = spans.withColumn("_starts", starts).withColumn("session_start", F.max("_starts").over(in_time))
     return placed.groupBy("site", "email", "session_start").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.functions.text import normalise_label
-from labtally.functions.time import as_of_literal, in_window
+from labtally.functions.time import as_of_literal, in_window, to_epoch_micros
 from labtally.operators.report import counted_in_window
 from labtally.spec import Catalogue
 
@@ -138,13 +138,13 @@ def lab_name_variants(reservations: DataFrame, catalogue_frame: DataFrame, catal
 
 
 def _whole_seconds_between(earlier, later):
-    return F.floor(F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000)).cast("long")
+    return F.floor((to_epoch_micros(later) - to_epoch_micros(earlier)) / F.lit(1_000_000)).cast("long")
 
 
 def future_dated_reservations(reservations: DataFrame, as_of: datetime) -> DataFrame:
     """Rows starting after the report time, with whole days ahead."""
     t = as_of_literal(as_of)
-    days = F.floor(F.timestamp_diff("MICROSECOND", t, F.col("start_ts")) / F.lit(86_400_000_000)).cast("long")
+    days = F.floor((to_epoch_micros(F.col("start_ts")) - to_epoch_micros(t)) / F.lit(86_400_000_000)).cast("long")
     return reservations.where(F.col("start_ts") > t).select(*RESERVATION_COLS, days.alias("days_ahead"))
 
 
@@ -193,7 +193,7 @@ def reservation_dedupe_latest(reservations: DataFrame) -> DataFrame:
 
 def late_arriving_reservations(reservations: DataFrame, threshold_hours: int = 48) -> DataFrame:
     """Rows extracted more than the threshold after they started."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("extracted_at"))
+    delay_us = to_epoch_micros(F.col("extracted_at")) - to_epoch_micros(F.col("start_ts"))
     return reservations.where(
         F.col("start_ts").isNotNull() & (delay_us > F.lit(threshold_hours * 3600 * 1_000_000))
     ).select(

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from labtally.plans import activity, exports, facts, lake, quality, reports, summaries
+from labtally.plans import accounting, activity, exports, facts, history, lake, quality, reports, summaries
 from tests.sql_check import duckdb_rows, normalise
 
-MODULES = [reports, facts, quality, activity, summaries, exports, lake]
+MODULES = [reports, facts, quality, activity, summaries, exports, lake, history, accounting]
 
 CASES = [
     (m, name[: -len("_SQL")].lower())
