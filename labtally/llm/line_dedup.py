@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared by their sets of five-character shingles, in lower case and
+Lines are compared by their sets of six-character shingles, in lower case and
 without punctuation.  MinHash signatures in many short bands bring together
 nearly every pair of lines that is 0.8 similar; each such pair is verified on the
 exact Jaccard similarity.  Linked lines form components, and each component
@@ -22,10 +22,10 @@ from labtally.llm.near import band_buckets, by_tile, link_similar, tiles
 from labtally.operators.graph import connected_components
 from labtally.session import ensure_checkpoint_dir
 
-SHINGLE = 5
+SHINGLE = 6
 THRESHOLD = 0.8
-#: 14 bands of 5 values find a pair at the threshold with a chance of 0.996, and seldom bring others together.
-BANDS, ROWS = 14, 5
+#: 16 bands of 6 values find a pair at the threshold with a chance of 0.992, and seldom bring others together.
+BANDS, ROWS = 16, 6
 #: Size of the filter for lines that may be similar to another: 4 MB.
 FILTER_BITS = 1 << 25
 

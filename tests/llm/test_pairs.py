@@ -98,8 +98,8 @@ def test_lines_keep_their_first_occurrence(spark, copies):
 SHORT = [
     "The answer to question one is true", "The answer to question one is false", "Born in Paris in 1970", "Born in Paris in 1985",
     "Water boils at 100 degrees", "Water boils at 212 degrees", "Patient is allergic to penicillin", "Patient is not allergic to penicillin",
-    "Subscribe to our newsletter to get all the news", "Subscribe to our newsletters to get all the news!", "subscribe to our newsletter, to get all the news.",
-    "Chapter 1", "Chapter 2", "chapter 1:", "We met her brother in Oslo last May when it rained", "We met her brothers in Oslo last May when it rained",
+    "Subscribe to our newsletter to get all the latest news every week", "Subscribe to our newsletters to get all the latest news every week!", "subscribe to our newsletter, to get all the latest news every week.",
+    "Chapter 1", "Chapter 2", "chapter 1:", "We met her brother in Oslo last May when it rained the whole day", "We met her brothers in Oslo last May when it rained the whole day",
     "今天早上我们在车站等了很久才坐上去海边的火车", "今天早上我们在车站等了很久才坐上去海边的火车了", "...", "---", "a", "A.", "b",
 ]
 
@@ -108,7 +108,7 @@ def character_similarity(one: str, other: str) -> float:
     folded = [" ".join(re.findall(r"[^\W_]+", t.lower())) + " " for t in (one, other)]
     if " " in folded:
         return float(one == other)
-    a, b = ({t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in folded)
+    a, b = ({t[i : i + 6] for i in range(max(1, len(t) - 5))} for t in folded)
     return len(a & b) / len(a | b)
 
 
