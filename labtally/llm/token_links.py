@@ -169,14 +169,15 @@ def _look_up(pairs: np.ndarray, docs: np.ndarray, best: np.ndarray):
     return run
 
 
-def align(docs: DataFrame, byte_level: str, pieces: str, frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
-    """The alignment of every document, and the table of id pairs.
+def align(docs: DataFrame, byte_level: str, pieces: str, frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The alignment of every document, what the corpus says of its links, and the table of id pairs.
 
     ``docs`` has ``doc_id`` (integer) and ``text``.  The first result has, for each of its
-    rows, the numbers of tokens of both sides, of groups and of links, the ``groups`` as
-    text (``a1,a2|b1;a3|b2``), ``n_best``, the links whose pair is the most frequent of its
-    first id (ties included), and ``count_sum``, the documents of each link's pair summed
-    over the links.  The second has ``id_a``, ``id_b``, ``docs`` and ``best``.
+    rows, the numbers of tokens of both sides, of groups and of links, and the ``groups`` as
+    text (``a1,a2|b1;a3|b2``).  The second has ``n_best``, the links whose pair is the most
+    frequent of its first id (ties included), and ``count_sum``, the documents of each link's
+    pair summed over the links.  Both have the number of the ``row``, to be joined by after
+    what is not needed of the groups is gone.  The third has ``id_a``, ``id_b``, ``docs`` and ``best``.
 
     Both sides encode the text with a space before it, and special tokens as plain text.  A
     text that is null or empty, or that one side cannot spell, has no tokens.  Rows that
@@ -185,7 +186,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, frequent: int = FREQUEN
     spark = docs.sparkSession
     folder = new_run_dir(spark, "token-links")
     named = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    named.mapInArrow(_align(byte_level, pieces), _ALIGNED).write.parquet(f"{folder}/aligned")
+    named.mapInArrow(_align(byte_level, pieces), _ALIGNED).write.option("compression", "zstd").parquet(f"{folder}/aligned")
     aligned = spark.read.schema(_ALIGNED).parquet(f"{folder}/aligned")
 
     id_a = F.shiftright("pair", SHIFT)
@@ -208,13 +209,12 @@ def align(docs: DataFrame, byte_level: str, pieces: str, frequent: int = FREQUEN
     )
     sums = looked.where("pair is null").select("row", "n_best", "count_sum").unionByName(rare)
     sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    result = aligned.drop("pairs", "times").join(sums, "row").drop("row")
-    return result, rated.select(id_a.alias("id_a"), F.col("pair").bitwiseAND((1 << SHIFT) - 1).alias("id_b"), "docs", "best")
+    return aligned.drop("pairs", "times"), sums, rated.select(id_a.alias("id_a"), F.col("pair").bitwiseAND((1 << SHIFT) - 1).alias("id_b"), "docs", "best")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers match in every document, with a digest of the groups."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    aligned, _ = align(docs, f"{tokenizer_dir()}/byte_bpe_50k.json", f"{tokenizer_dir()}/piece_bpe_32k.model")
+    aligned, sums, _ = align(docs, f"{tokenizer_dir()}/byte_bpe_50k.json", f"{tokenizer_dir()}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return aligned.withColumn("groups_sha256", digest).drop("groups").join(sums, "row").drop("row")
