@@ -65,20 +65,31 @@ def _among(wanted: DataFrame) -> Callable[[Column], Column]:
     return test
 
 
+def _settled(step: DataFrame) -> DataFrame:
+    """``step`` written as a checkpoint, with the shuffle files of the work before it given free.
+
+    Spark removes such files once the driver's JVM has collected their plans, which may take
+    long in a driver with little to do.
+    """
+    written = step.checkpoint()
+    step.sparkSession.sparkContext._jvm.System.gc()
+    return written
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, removed)``: the numbers, from 0, of the lines that another line stands for."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
     places = lines.select("doc_id", "line_no", "item").checkpoint()
     keys = lines.select("item", "line").mapInArrow(_line_buckets, "bucket long not null, item long not null").repartition("bucket")
-    found = tiles(keys).checkpoint()
+    found = _settled(tiles(keys))
     held = places.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     # One copy of each line that shares a bucket with another line.
     wanted = held.join(found.select("item").distinct(), "item").select("item", "doc_id")
     likely = lines.where(_among(wanted)(F.col("item"))).select("item", "doc_id", "line")
     texts = likely.join(wanted.hint("shuffle_hash"), ["item", "doc_id"])
     links = by_tile(found.join(texts.select("item", "line"), "item"), link_similar("line", char_shingles, SHINGLE, threshold), "src long, dst long")
-    groups = connected_components(links).withColumnRenamed("node", "item")
+    groups = connected_components(_settled(links)).withColumnRenamed("node", "item")
     shared = (
         held.join(groups, "item", "left")
         .where("n > 1 or root is not null")
