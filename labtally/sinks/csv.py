@@ -11,6 +11,8 @@ other files in the folder alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,8 @@ def format_lines(
 def _write_single_file(spark: SparkSession, header: str | None, lines: DataFrame, folder: str, file_name: str) -> str:
     """Write the header and the lines, in their order, as one file; an earlier file of that name is replaced.
 
+    The file gets its name once it is complete, so a failed write leaves the earlier file in place.
+
     Tasks write the lines as parts in a new folder.  Only the bytes of the parts
     pass through one place, where they are joined in order.
     """
@@ -55,7 +59,8 @@ def _write_single_file(spark: SparkSession, header: str | None, lines: DataFrame
     jvm, parts_path, parts_fs = _hadoop_fs(spark, staging)
     _, target, fs = _hadoop_fs(spark, f"{folder.rstrip('/')}/{file_name}")
     parts = sorted((s.getPath() for s in parts_fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
-    out = fs.create(target, True)
+    unfinished = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
     try:
         if header is not None:
             out.write(bytearray((header + LINE_END).encode("utf-8")))
@@ -67,6 +72,11 @@ def _write_single_file(spark: SparkSession, header: str | None, lines: DataFrame
                 source.close()
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(unfinished), fs.makeQualified(target), overwrite)
     parts_fs.delete(parts_path, True)
     return fs.makeQualified(target).toString()
 

@@ -58,9 +58,12 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read ``table`` with the declared column types, tagged with ``site``.
 
-    Timestamps are read without time zone.  With ``split_column`` and
-    ``bounds`` the read runs as parallel range queries.
+    Timestamps are read without time zone.  With ``split_column`` the read runs as
+    parallel range queries; the source is asked for the smallest and largest
+    value unless ``bounds`` gives them.
     """
+    if split_column and bounds is None:
+        bounds = column_bounds(spark, url, table, split_column, properties)
     source_cols = [f.name for f in schema.fields if f.name != "site"]
     props = dict(properties)
     props.setdefault("customSchema", _custom_schema(T.StructType([f for f in schema.fields if f.name != "site"])))
@@ -80,6 +83,13 @@ def read_jdbc_table(
     return df.select(*cols)
 
 
+def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple[int, int] | None:
+    """The smallest and largest value of a source column, or nothing if it holds none."""
+    query = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
+    low, high = read_jdbc_query(spark, url, query, properties).first()
+    return None if low is None else (int(low), int(high))
+
+
 def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict) -> DataFrame:
     """Run ``query`` inside the source database and return only its result rows."""
     reader = spark.read.format("jdbc").option("url", url).option("query", query)

@@ -113,3 +113,14 @@ def test_stream_report_survives_restart(spark):
     q.awaitTermination()
     got = [tuple(r) for r in jobs.current_usage_report(spark, f"{root}/out", fx.CATALOGUE).collect()]
     assert got == fx.EXPECTED_MERGED
+
+
+def test_a_new_checkpoint_on_the_same_output_loses_no_rows(spark):
+    _, res = fx.frames(spark)
+    root, number = _root("streams"), F.col("reservation_id")
+    for name, part in (("one", res.where(number <= 8)), ("two", res.where(number > 8))):
+        part.coalesce(1).write.parquet(f"{root}/{name}")
+        for _ in range(2):  # started again, a stream has nothing to add
+            jobs.start_reservation_sessions(jobs.reservation_stream(spark, f"{root}/{name}"), f"{root}/out", f"{root}/{name}-state").awaitTermination()
+    found = jobs.current_sessions(spark, f"{root}/out").agg(F.sum("reservations")).first()[0]
+    assert found == res.where("email is not null and start_ts is not null").count()

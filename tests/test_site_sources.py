@@ -8,6 +8,7 @@ import pytest
 
 from labtally.plans.common import REPORT_AS_OF
 from labtally.plans.reports import consolidated_report_from_sites, multi_site_usage_report
+from labtally.sources import jdbc
 from labtally.sources.sites import LakeSite
 from labtally.sources.tables import read_table
 from tests.sql_check import normalise
@@ -31,3 +32,16 @@ def test_unreadable_site_fails(spark, data_root):
         consolidated_report_from_sites(
             spark, sites, read_table(spark, d, "lab_catalog"), read_table(spark, d, "region_presets"), REPORT_AS_OF
         ).collect()
+
+
+def test_id_bounds_are_read_from_the_source(spark, monkeypatch):
+    asked = []
+
+    def answer(spark, url, query, properties):
+        asked.append(query)
+        return spark.createDataFrame([(3, 90) if "full" in query else (None, None)], "low long, high long")
+
+    monkeypatch.setattr(jdbc, "read_jdbc_query", answer)
+    assert jdbc.column_bounds(spark, "url", "full", "reservation_id", {}) == (3, 90)
+    assert jdbc.column_bounds(spark, "url", "void", "reservation_id", {}) is None
+    assert asked[0] == "SELECT min(reservation_id) AS low, max(reservation_id) AS high FROM full"
