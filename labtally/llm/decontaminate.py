@@ -17,13 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.codes import blocks, folded, gram_hashes, inside_runs
+from labtally.llm.codes import SPACE, blocks, folded, gram_hashes, inside_runs
 
 GRAM = 8
 #: Edits allowed for each character of a passage.
 EDIT_SHARE = 0.1
-#: Shorter passages (after folding) prove nothing when they occur, and are not searched.
-LEAST_CHARS = 25
+#: Shorter passages (after folding) are found only as they are, in whole words; those
+#: under ``GRAM`` characters, a word or two, prove nothing and are not searched.
+EDITED_CHARS = 25
 #: Passages searched in one go hold so many characters at most; more take further goes.
 PASSAGE_CHARS = 4_000_000
 
@@ -44,12 +45,13 @@ class Passages:
         """Builds the index, once in each task."""
         codes, starts, _ = folded([text for _, text in self.items])
         lengths = np.diff(starts) - 1  # without the closing space
-        wanted = np.flatnonzero(lengths >= LEAST_CHARS)
+        wanted = np.flatnonzero(lengths >= GRAM)
         self.codes = [codes[starts[i] : starts[i] + lengths[i]] for i in wanted]
         self.ids = [self.items[i][0] for i in wanted]
         self.length = np.array([len(c) for c in self.codes], np.int64)
         # More edits than this would leave no q-gram that must be shared.
-        self.edits = np.minimum((self.length * self.edit_share).astype(np.int64), (self.length + 1) // GRAM - 2)
+        edits = np.minimum((self.length * self.edit_share).astype(np.int64), (self.length + 1) // GRAM - 2)
+        self.edits = np.where(self.length < EDITED_CHARS, 0, edits)
         self.bound = self.length + 1 - GRAM * (self.edits + 1)
         joined, first = np.concatenate([*self.codes, np.zeros(0, np.uint32)]), np.append(0, np.cumsum(self.length))
         places, counts = inside_runs(first, GRAM)
@@ -83,6 +85,9 @@ class Passages:
             leak = align(self.codes[item], codes[low:high], int(self.edits[item]))
             if leak:
                 first, last, edits = leak
+                begins = low + first == starts[text] or codes[low + first - 1] == SPACE
+                if self.length[item] < EDITED_CHARS and not (begins and codes[low + last] == SPACE):
+                    continue
                 done = (text, item, low + first, low + last)
                 out[text].append((self.ids[item], int(places[low + first] - origin[text]), int(places[low + last - 1] - origin[text]) + 1, edits))
         return [list({(i, e): (i, s, e, k) for i, s, e, k in found}.values()) for found in out]

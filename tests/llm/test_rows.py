@@ -22,6 +22,13 @@ def test_edited_passages_are_found_and_others_are_not():
         assert abs(found[1][0][1] - len(before) - 1) <= len(passage) // 12 + 1
 
 
+def test_short_passages_are_found_in_whole_words():
+    passages = decontaminate.Passages([(1, "What is the capital?"), (2, "Name a fruit"), (3, "Why?")])
+    texts = ["what is the CAPITAL", "So: what is the capital? Name a fruit!", "what is the capitals", "Somewhat is the capital", "rename a fruit. Why?", "what was the capital"]
+    assert [sorted(leak[0] for leak in leaks) for leaks in passages.find(texts)] == [[1], [1, 2], [], [], [], []]
+    assert passages.find(texts)[1][0][1:] == (4, 23, 0)
+
+
 def test_leaks_of_odd_rows(spark):
     passage = "The quick brown fox jumps over the lazy dog, twice."
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, f"x\n{passage.upper()} y", 0), (4, "z " * 100_000, 0)], "doc_id long, text string, item_id int")
