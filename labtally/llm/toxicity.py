@@ -2,14 +2,15 @@
 
 Two Kneser-Ney models, one of toxic and one of ordinary documents, give the
 likelihood of every run of six characters.  Rare runs are smoothed by counts that
-both models share: the number of different characters that each run follows
-anywhere in the corpus.  The difference of the log-likelihoods is summed over each
-word and normalised by its length, so a few toxic words stand out in a text of any
-length.  A document's evidence is the mean of its four most toxic words, and a
+both models share: after how many different characters the last five of the run
+occur anywhere in the corpus.  The difference of the log-likelihoods is summed over
+each word and normalised by its length, so a few toxic words stand out in a text of
+any length.  A document's evidence is the mean of its four most toxic words, and a
 logistic curve turns it into a probability.
 
-Runs are counted in a table of fixed size, by a hash.  All documents are counted,
-and the model stays small enough for every task.
+The shared counts are a Spark table with a row for every run of five characters in
+the corpus.  The models take from it the runs of the labelled documents; for any
+other run the shared count cancels out, and its evidence is one constant.
 """
 
 from __future__ import annotations
@@ -24,86 +25,136 @@ from pyspark.sql import functions as F
 
 from labtally.llm.codes import SPACE, U64, blocks, folded, gram_hashes
 from labtally.llm.quality import held_out, labelled_sample
+from labtally.session import ensure_checkpoint_dir
 
 RUN = 6
-SLOT_BITS = 20
 DISCOUNT = 0.75
 WORDS = 4
 TOXIC = 0.5
+#: A task hands on its distinct runs when it holds so many.
+HELD_RUNS = 4_000_000
+#: A run of five and the character before it share one 64-bit value: 43 bits of hash and a code point.
+CODE_BITS = U64(21)
 
 
-def _slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slot of the run that starts at each folded character; the characters; the start of each text."""
+def _padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Folded characters with spaces after each text, so that no run reaches into the next; places of the characters; starts of the texts."""
     codes, starts, _ = folded(texts)
-    padded = np.append(codes, np.full(RUN - 1, SPACE, np.uint32))
-    return (gram_hashes(padded, RUN) >> U64(64 - SLOT_BITS)).astype(np.int64), codes, starts
+    places = np.arange(len(codes)) + np.repeat(np.arange(len(texts)) * (RUN - 1), np.diff(starts))
+    padded = np.full(len(codes) + len(texts) * (RUN - 1), SPACE, np.uint32)
+    padded[places] = codes
+    return padded, places, starts
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slot: what precedes it, one bit for each kind, and documents by half and label."""
-    before = np.zeros((1 << SLOT_BITS, 64), bool)
-    documents = np.zeros((4, 1 << SLOT_BITS), np.int32)
+def _tails(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The hash of the last five characters of each run."""
+    return gram_hashes(padded, RUN - 1)[places + 1] >> CODE_BITS
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.sort(np.concatenate(parts))
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _corpus_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of many texts, each as a character and the five that follow it."""
+
+    def rows(values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for part in np.array_split(values, len(values) // 100_000 + 1):
+            before = (part & ((U64(1) << CODE_BITS) - U64(1))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array((part >> CODE_BITS).astype(np.int64)), pa.array(before)], ["tail", "before"])
+
+    held, fresh, size = np.zeros(0, U64), [], 0
+    for batch in batches:
+        for _, block in blocks(batch.column(0).to_pylist()):
+            padded, places, _ = _padded(block)
+            fresh.append(_distinct([_tails(padded, places) << CODE_BITS | padded[places].astype(U64)]))
+            size += len(fresh[-1])
+            if size > HELD_RUNS:
+                held, fresh, size = _distinct([held, *fresh]), [], 0
+                if len(held) > HELD_RUNS:
+                    yield from rows(held)
+                    held = held[:0]
+    yield from rows(_distinct([held, *fresh]))
+
+
+def _labelled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run occurs in documents of each half and label."""
     for batch in batches:
-        groups = batch.column(1).to_numpy(zero_copy_only=False)
+        groups = batch.column(1).to_numpy()
         for start, block in blocks(batch.column(0).to_pylist()):
-            slots, codes, starts = _slots(block)
-            preceding = np.append(SPACE, codes[:-1]).astype(np.int64) * 11 % 64
-            before.reshape(-1)[slots * 64 + preceding] = True
-            for i in np.flatnonzero(groups[start : start + len(block)] >= 0):
-                documents[groups[start + i], np.unique(slots[starts[i] : starts[i + 1]])] += 1
-    followed = np.packbits(before, axis=1).view(np.int64).reshape(-1)
-    held = np.flatnonzero(followed)
-    for part in np.array_split(held, max(1, len(held) // 100_000)):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part.astype(np.int32)), pa.array(followed[part]), *[pa.array(d[part]) for d in documents]], ["slot", "before", "n0", "n1", "n2", "n3"]
-        )
-
-
-def measure_texts(texts: list[str | None], evidence: np.ndarray) -> np.ndarray:
-    """The mean evidence of the most toxic words of each text; 0 without words."""
-    out = np.zeros(len(texts))
+            padded, places, starts = _padded(block)
+            runs, first, number = np.unique(gram_hashes(padded, RUN)[places], return_index=True, return_inverse=True)
+            group = np.repeat(groups[start : start + len(block)], np.diff(starts))
+            counts = np.bincount(number * 4 + group, minlength=4 * len(runs)).reshape(-1, 4)
+            columns = [runs.view(np.int64), _tails(padded, places)[first].astype(np.int64), *counts.T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["run", "tail", "n0", "n1", "n2", "n3"])
+
+
+class RunTable:
+    """Finds the places of hashes in a sorted array, by an index of their leading bits."""
+
+    def __init__(self, keys: np.ndarray):
+        self.size = len(keys)
+        self.keys = np.append(keys, U64(0))
+        bits = max(1, self.size.bit_length() + 1)
+        self.shift = U64(64 - bits)
+        self.starts = np.searchsorted(keys >> self.shift, np.arange((1 << bits) + 1, dtype=U64)).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash; ``size`` for those that are not there."""
+        slots = (hashes >> self.shift).astype(np.int64)
+        at, end = self.starts[slots], self.starts[slots + 1]
+        open_ = np.flatnonzero((at < end) & (self.keys[at] != hashes))
+        while len(open_):
+            at[open_] += 1
+            open_ = open_[(at[open_] < end[open_]) & (self.keys[at[open_]] != hashes[open_])]
+        return np.where(at < end, at, self.size)
+
+
+def measure_texts(texts: list[str | None], runs: RunTable, evidence: list[np.ndarray]) -> np.ndarray:
+    """The mean evidence of the most toxic words of each text, a column for each model; 0 without words."""
+    out = np.zeros((len(texts), len(evidence)))
     for start, block in blocks(texts):
-        slots, codes, starts = _slots(block)
+        padded, places, starts = _padded(block)
+        codes, found = padded[places], runs.find(gram_hashes(padded, RUN)[places])
         first = np.flatnonzero(np.append(True, codes[:-1] == SPACE))
-        length = np.diff(np.append(first, len(codes)))
-        words = np.add.reduceat(evidence[slots], first) / np.sqrt(length)
+        length = np.sqrt(np.diff(np.append(first, len(codes))))
         bounds = np.searchsorted(first, starts)
-        for i in range(len(block)):
-            own = words[bounds[i] : bounds[i + 1]]
-            if len(own) > WORDS:
-                own = np.partition(own, len(own) - WORDS)[-WORDS:]
-            # A short text has fewer words, and each missing one counts as ordinary.
-            out[start + i] = own.sum() / WORDS if starts[i + 1] - starts[i] > 1 else 0.0
+        for model, values in enumerate(evidence):
+            words = np.add.reduceat(values[found], first) / length
+            for i in range(len(block)):
+                own = words[bounds[i] : bounds[i + 1]]
+                if len(own) > WORDS:
+                    own = np.partition(own, len(own) - WORDS)[-WORDS:]
+                # A short text has fewer words, and each missing one counts as ordinary.
+                out[start + i, model] = own.sum() / WORDS if starts[i + 1] - starts[i] > 1 else 0.0
     return out
 
 
 class ToxicityModel:
-    """``shared``: kinds of characters before each slot; ``counts``: documents by half, label and slot (overwritten)."""
-
-    def __init__(self, shared: np.ndarray, counts: np.ndarray):
-        backoff = shared + np.float32(0.5)
-        backoff /= backoff.sum(dtype=np.float64)
-        self.halves = [_evidence(backoff, counts[1 - half]) for half in (0, 1)]
-        counts[0] += counts[1]
-        self.evidence = _evidence(backoff, counts[0])
+    """``runs``: sorted hashes; ``backoff``: the shared chance of each; ``counts``: occurrences by half, label and run."""
+
+    def __init__(self, runs: np.ndarray, backoff: np.ndarray, counts: np.ndarray):
+        self.runs = RunTable(runs)
+        self.evidence = _evidence(backoff, counts.sum(axis=0))
         self.curve = (0.0, 0.0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         slope, offset = self.curve
-        return 1 / (1 + np.exp(-np.clip(measure_texts(texts, self.evidence) * slope + offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(measure_texts(texts, self.runs, [self.evidence])[:, 0] * slope + offset, -30, 30)))
 
 
 def _evidence(backoff: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The difference of the two models' log-likelihoods for each slot."""
+    """The difference of the two models' log-likelihoods for each run, and last for a run that neither has seen."""
     if not counts[0].any() or not counts[1].any():
-        return np.zeros(len(backoff), np.float32)
+        return np.zeros(len(backoff) + 1, np.float32)
     logs = []
     for own in counts:
-        chance = np.maximum(own - np.float32(DISCOUNT), 0)
-        chance += backoff * np.float32(DISCOUNT * np.count_nonzero(own))
-        chance /= own.sum(dtype=np.float64)
-        logs.append(np.log(chance, out=chance))
-    return logs[1] - logs[0]
+        spared = DISCOUNT * np.count_nonzero(own)
+        chance = np.append(np.maximum(own - DISCOUNT, 0) + spared * backoff, spared)
+        logs.append(np.log(chance / own.sum(dtype=np.float64)))
+    return (logs[1] - logs[0]).astype(np.float32)
 
 
 def fit_curve(measured: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -122,37 +173,46 @@ def fit_curve(measured: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def shared_counts(docs: DataFrame) -> DataFrame:
+    """``(tail, kinds)``: after how many different characters each run of five occurs in the texts of ``docs``."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    runs = docs.select("text").mapInArrow(_corpus_runs, "tail long, before int")
+    # Dealt by the run of five, the rows are made distinct and counted where they are.
+    return runs.repartition("tail").distinct().groupBy("tail").agg(F.count("*").alias("kinds")).checkpoint()
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the ``toxic`` labels (0 or 1) of ``labels`` and on the texts of all documents.
 
     The curve is fitted on scores from the other half of the labelled documents, so
-    it shows how well the models do on documents that they have not seen.
+    it shows how well the models do on documents that they have not seen.  The
+    driver holds the distinct runs of the labelled documents, of which there are
+    ``LABELLED_ROWS`` at most.  A label that is repeated counts each time.
     """
     half = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2)).cast("int")
     known = labelled_sample(docs.select("doc_id", "text"), labels, "toxic").select("text", "label", half.alias("half"), "doc_id")
-    chosen = known.select("doc_id", (F.col("half") * 2 + F.col("label")).alias("group")).distinct()
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce("group", F.lit(-1)).alias("group"))
+    shared = shared_counts(docs)
+    total = shared.agg(F.sum("kinds")).first()[0] or 1
     counted = (
-        marked.mapInArrow(_count, "slot int, before long, n0 int, n1 int, n2 int, n3 int")
-        .groupBy("slot").agg(F.expr("cast(bit_count(bit_or(before)) as tinyint)").alias("before"), *[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)])
+        known.select("text", (F.col("half") * 2 + F.col("label")).alias("group"))
+        .mapInArrow(_labelled_runs, "run long, tail long, n0 long, n1 long, n2 long, n3 long")
+        .groupBy("run", "tail").agg(*[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)])
+        .join(shared, "tail")
+        .select("run", "kinds", "n0", "n1", "n2", "n3")
         .toArrow()
     )
-    slots = counted["slot"].to_numpy()
-    shared, counts = np.zeros(1 << SLOT_BITS, np.float32), np.zeros((4, 1 << SLOT_BITS), np.float32)
-    shared[slots] = counted["before"].to_numpy()
-    for i in range(4):
-        counts[i, slots] = counted[f"n{i}"].to_numpy()
-    del counted, slots
-    model = ToxicityModel(shared, counts.reshape(2, 2, -1))
-    del shared, counts
-    other_half = model.halves
-    del model.halves
+    runs = counted["run"].to_numpy().view(U64)
+    order = np.argsort(runs)
+    backoff = counted["kinds"].to_numpy()[order] / total
+    counts = np.stack([counted[f"n{i}"].to_numpy()[order] for i in range(4)]).reshape(2, 2, -1)
+    model = ToxicityModel(runs[order], backoff, counts)
+    table, other_half = model.runs, [_evidence(backoff, counts[1 - own]) for own in (0, 1)]
+    del counted, runs, order, backoff, counts
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts, halves = frame["text"].tolist(), frame["half"].to_numpy()
-            both = [measure_texts(texts, evidence) for evidence in other_half]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "label": frame["label"], "measured": np.where(halves == 0, *both)})
+            both = measure_texts(frame["text"].tolist(), table, other_half)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "label": frame["label"], "measured": both[np.arange(len(frame)), frame["half"].to_numpy()]})
 
     rows = known.select("doc_id", "text", "label", "half").mapInPandas(measure, "doc_id long, label int, measured double").toPandas()
     rows = rows.sort_values(["doc_id", "measured"])
