@@ -10,9 +10,11 @@ element that holds it; a decision tree then says whether it belongs to the artic
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|head|title|noscript|template|svg|math|iframe|object|select|textarea|button|canvas|video|audio"
+_SILENT = "script|style|head|title|noscript|template|svg|iframe|object|select|textarea|button|canvas|video|audio"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*(?<!/)>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.I | re.S,
@@ -38,6 +40,11 @@ _HINTS = frozenset(
     "modal nav navbar navigation newsletter notice notification overlay pagination popup promo promotion related reply replies respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of reader comments, which may hold articles of their own.
+_COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+#: A form that holds one of these elements is wrapped around the page.
+_PAGE_PARTS = re.compile(r"<(?:main|article|nav|footer)\b", re.I)
+_FORM_END = re.compile(r"</form\b", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -48,6 +55,7 @@ class Block(NamedTuple):
     linked: float  # share of the words inside links
     article: bool  # inside an article or main element
     furniture: bool  # inside a menu, header, footer, form, advert, comment or the like
+    wrapped: int = 0  # number of the article, if that itself lies inside something like furniture
 
 
 #: Words and linked share of a block, of the one before and of the one after; inside an article; inside furniture; part of the main text.
@@ -127,35 +135,58 @@ def trained_tree() -> tuple | bool:
     return grow_tree(LABELLED_BLOCKS)
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _FURNITURE and not (name == "header" and in_article):
-        return True
+#: How an element is marked: not at all; as furniture, unless it turns out to hold the article; as furniture with all it holds.
+_PLAIN, _WRAPPER, _FURNISHED = range(3)
+
+
+def _mark(name: str, attributes: str, in_article: bool, around_page: bool) -> int:
+    mark = _PLAIN
+    if name == "form":
+        mark = _PLAIN if around_page else _WRAPPER
+    elif name in _FURNITURE and not (name == "header" and in_article):
+        return _FURNISHED
     if not attributes or name in ("html", "body"):
-        return False
+        return mark
     if _HIDDEN.search(attributes):
-        return True
+        return _FURNISHED
     for names in _NAMES.findall(attributes):
         for word in "".join(names).lower().split():
             parts = re.split(r"[-_:]+", word)
-            # "has-sidebar" says what else the page holds.
-            if parts[0] not in ("has", "with", "no") and not _HINTS.isdisjoint(parts):
-                return True
-    return False
+            # "has-sidebar" and "content-with-sidebar" say what else the page holds.
+            hints = _HINTS.intersection(takewhile(lambda part: part not in ("has", "with", "no", "without"), parts))
+            if hints:
+                mark = max(mark, _WRAPPER if hints.isdisjoint(_COMMENTS) else _FURNISHED)
+    return mark
+
+
+class _NextPlace:
+    """The next match of a pattern at or after places that only grow."""
+
+    def __init__(self, pattern: re.Pattern, text: str):
+        self.pattern, self.text, self.place = pattern, text, -1
+
+    def after(self, place: int) -> int:
+        if self.place < place:
+            match = self.pattern.search(self.text, place)
+            self.place = match.start() if match else len(self.text)
+        return self.place
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in their order; tags may be unclosed or cut off."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    held: list[tuple[str, bool, bool]] = []  # open elements: name, inside an article, inside furniture
-    in_link, place = False, 0
+    held: list[tuple[str, bool, int, int]] = []  # open elements: name, inside an article, mark, number of the wrapped article
+    in_link, place, wrapped_articles = False, 0, 0
+    page_part, form_end = _NextPlace(_PAGE_PARTS, html), _NextPlace(_FORM_END, html)
 
     def close_block() -> None:
         text = " ".join(unescape("".join(p for p, _ in parts)).split())
         if text:
             linked = sum(len(unescape(p).split()) for p, link in parts if link)
             words = text.count(" ") + 1
-            found.append(Block(text, words, min(1.0, linked / words), *(held[-1][1:] if held else (False, False))))
+            _, article, mark, wrapped = held[-1] if held else ("", False, _PLAIN, 0)
+            found.append(Block(text, words, min(1.0, linked / words), article, mark != _PLAIN, wrapped))
         parts.clear()
 
     for token in _TOKEN.finditer(html):
@@ -179,11 +210,29 @@ def text_blocks(html: str) -> list[Block]:
                             del held[at:]
                             break
                 elif not token[4].endswith("/"):
-                    article, furniture = held[-1][1:] if held else (False, False)
-                    held.append((name, article or name in ("article", "main"), furniture or _is_furniture(name, token[4], article)))
+                    _, article, mark, wrapped = held[-1] if held else ("", False, _PLAIN, 0)
+                    around_page = name == "form" and page_part.after(place) < form_end.after(place)
+                    own = _mark(name, token[4], article, around_page)
+                    opens = name in ("article", "main")
+                    if opens and not article and mark == _WRAPPER:
+                        wrapped_articles += 1
+                        mark, wrapped = _PLAIN, wrapped_articles
+                    held.append((name, article or opens, max(mark, own), wrapped))
     parts.append((html[place:], in_link))
     close_block()
-    return found
+    return _settle_wrapped(found)
+
+
+def _settle_wrapped(blocks: list[Block]) -> list[Block]:
+    """On a page without another article, the longest one inside a wrapper is its article; all others there are furniture."""
+    if not any(b.wrapped for b in blocks):
+        return blocks
+    sizes: Counter[int] = Counter()
+    for b in blocks:
+        if b.article and not b.furniture:
+            sizes[b.wrapped] += b.words
+    chosen = 0 if 0 in sizes else max(sizes, key=sizes.get, default=0)
+    return [b._replace(furniture=b.furniture or b.wrapped not in (0, chosen)) for b in blocks]
 
 
 def main_text(html: str | None) -> str:

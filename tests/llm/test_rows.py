@@ -1,7 +1,9 @@
 """Operators that work on single documents, pages or conversations."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from labtally.llm import chat_format, decontaminate, html_text, mixing, quality, toxicity, url_filter
@@ -106,6 +108,48 @@ def test_main_text_of_broken_and_odd_pages():
     assert html_text.main_text("<article><section class=comments><article>nice</article></section></article>") == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<form action=/>", "<div class=content-with-sidebar>", "<div class=sidebar-right>", "<div class='page menu-open'>", "<section class=related-post>"]
+)
+def test_an_article_inside_a_wrapper_is_whole(wrapper):
+    end = f"</{wrapper[1:].split()[0]}>"
+    teaser = "<aside class=related><article>Read this too</article></aside>"
+    page = f"{wrapper}<nav>Home</nav><article><h1>Title</h1><p>One.<p>Two <math><mi>x</mi></math>.<div class=comments><article>nice</article></div></article>{teaser}{end}"
+    assert html_text.main_text(page) == "Title\n\nOne.\n\nTwo x."
+    # Beside a plain article, one inside such an element is a teaser.
+    assert html_text.main_text(f"<main>Text</main><div class=related-post><article>{'word ' * 50}</article></div>") == "Text"
+
+
+def test_a_form_around_a_page_without_an_article():
+    text = "A sentence that is long enough to be read as the text of a page with few links in it. " * 3
+    page = f"<form id=page><nav><a href=/>Home</a></nav><div><p>{text}</p></div><footer>Imprint</footer></form><form><p>{text}</p></form>"
+    assert html_text.main_text(page) == text.strip()
+
+
+def test_toxicity_counts_match_brute_force(spark):
+    texts = ["Abcdef abcdeg!", None, "", "xbcdef", "abcdefg " * 3, "\U0001f600 \u4e2d\u6587"]
+    runs = set()
+    for text in texts:
+        plain = " ".join("".join(c.lower() if c.isalnum() else " " for c in text or "").split()) + " "
+        runs |= {(plain + " " * toxicity.RUN)[i : i + toxicity.RUN] for i in range(len(plain))}
+    expected = sorted(Counter(run[1:] for run in runs).values())
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert sorted(r.kinds for r in toxicity.shared_counts(docs).collect()) == expected
+
+
+def test_runs_are_found_and_texts_do_not_touch():
+    draw = np.random.default_rng(5)
+    keys = np.unique(np.concatenate([draw.integers(0, 1 << 63, 500, np.uint64) * np.uint64(2), np.arange(7, dtype=np.uint64)]))
+    asked = np.concatenate([keys, keys + np.uint64(1), draw.integers(0, 1 << 63, 500, np.uint64)])
+    place = {k: i for i, k in enumerate(keys.tolist())}
+    assert toxicity.RunTable(keys).find(asked).tolist() == [place.get(k, len(keys)) for k in asked.tolist()]
+    assert toxicity.RunTable(keys[:0]).find(asked[:3]).tolist() == [0, 0, 0]
+    table, evidence = toxicity.RunTable(keys), [draw.normal(size=len(keys) + 1)]
+    texts = ["one two", "", "three", None, "four five six seven eight"]
+    alone = np.concatenate([toxicity.measure_texts([t], table, evidence) for t in texts])
+    assert toxicity.measure_texts(texts, table, evidence) == pytest.approx(alone)
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     clean = lambda i: f"A plain sentence about thing{i} and what people do with thing{i + 1}. " * 3
     # Made-up insults and junk mark the labels.
