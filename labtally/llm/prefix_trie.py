@@ -90,14 +90,24 @@ def sums_to_the_end(elements: DataFrame, values: list[str]) -> DataFrame:
 
     ``next`` is the element that follows, null at an end.  Each round adds what the next
     element has summed up and takes over its pointer, so a list of n elements takes log2(n)
-    rounds.
+    rounds.  An element that has reached its end meets itself, so no element is met by
+    more than two and the number of partitions stays the same.
     """
     ensure_checkpoint_dir(elements.sparkSession)
     ranked = elements.select("element", "next", *values).checkpoint()
-    while not (unfinished := ranked.where("next is not null")).isEmpty():
-        ahead = ranked.select(F.col("element").alias("next"), F.col("next").alias("after"), *[F.col(v).alias(f"more_{v}") for v in values])
-        jumped = unfinished.join(ahead, "next").select("element", F.col("after").alias("next"), *[(F.col(v) + F.col(f"more_{v}")).alias(v) for v in values])
-        ranked = jumped.unionByName(ranked.where("next is null")).checkpoint()
+    goes_on = F.col("next").isNotNull()
+    while not ranked.where(goes_on).isEmpty():
+        ahead = ranked.select(F.col("element").alias("met"), F.col("next").alias("after"), *[F.col(v).alias(f"more_{v}") for v in values])
+        ranked = (
+            ranked.withColumn("met", F.coalesce("next", "element"))
+            .join(ahead, "met")
+            .select(
+                "element",
+                F.when(goes_on, F.col("after")).alias("next"),
+                *[F.when(goes_on, F.col(v) + F.col(f"more_{v}")).otherwise(F.col(v)).alias(v) for v in values],
+            )
+            .checkpoint()
+        )
     return ranked.drop("next")
 
 
