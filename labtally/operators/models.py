@@ -3,8 +3,8 @@ category mixes, and monthly demand per category.
 
 Training data is built with DataFrame aggregations; fitting uses Spark ML,
 so data never gathers on the driver.  History is first reduced to one row
-per person and day, and the training cutoffs are a short literal list that
-each row is expanded against (never a join with a cross product).
+per person and day, then to one row per person that holds the features at
+every training cutoff, a short literal list.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.functions.time import as_of_literal
+from labtally.session import ensure_checkpoint_dir
 from labtally.sources.pushdown import shift_months
 from labtally.spec import Catalogue
 
@@ -42,31 +43,21 @@ def _daily_activity(reservations: DataFrame, before: datetime) -> DataFrame:
     )
 
 
-def _features(daily: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """Activity features of every person at every cutoff (days before the cutoff only)."""
-    cut = F.explode(F.array(*[F.lit(c.isoformat()).cast("date") for c in cutoffs])).alias("cutoff")
-    rows = daily.select("site", "email", "day", "n", cut).where(F.col("day") < F.col("cutoff"))
-    age = F.datediff(F.col("cutoff"), F.col("day"))
-    aggs = [F.sum(F.when(age <= s, F.col("n")).otherwise(0)).alias(f"n_{s}d") for s in FEATURE_SPANS]
-    aggs += [
-        F.sum("n").alias("n_all"),
+def _at_cutoff(cutoff: date) -> Column:
+    """What a person's days before ``cutoff`` tell, and as ``label`` whether one follows within a month."""
+    cut = F.lit(cutoff.isoformat()).cast("date")
+    before = F.col("day") < cut
+    age = F.when(before, F.datediff(cut, F.col("day")))
+    # One bit for each calendar month of the last year.
+    month = F.call_function("shiftleft", F.lit(1), F.lit(cutoff.year * 12 + cutoff.month) - F.col("month"))
+    follows = (F.col("day") >= cut) & (F.col("day") < F.add_months(cut, 1))
+    return F.struct(
+        *[F.sum(F.when(age <= s, F.col("n"))).alias(f"n_{s}d") for s in FEATURE_SPANS],
+        F.sum(F.when(before, F.col("n"))).alias("n_all"),
         F.min(age).alias("days_since_last"),
-        F.count_distinct(F.when(age <= 365, F.trunc("day", "month"))).alias("active_months_365d"),
-        F.min("day").alias("first_day"),
-    ]
-    return rows.groupBy("site", "email", "cutoff").agg(*aggs)
-
-
-def _labels(daily: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """1 when the person has a counted row in the month that starts at the cutoff."""
-    cut = F.explode(F.array(*[F.lit(c.isoformat()).cast("date") for c in cutoffs])).alias("cutoff")
-    rows = daily.select("site", "email", "day", cut)
-    nxt = F.add_months(F.col("cutoff"), 1)
-    return (
-        rows.where((F.col("day") >= F.col("cutoff")) & (F.col("day") < nxt))
-        .select("site", "email", "cutoff")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
+        F.bit_count(F.bit_or(F.when(age <= 365, month))).alias("active_months_365d"),
+        F.min(F.when(before, F.col("day"))).alias("first_day"),
+        F.max(F.when(follows, F.lit(1.0))).alias("label"),
     )
 
 
@@ -74,10 +65,16 @@ def _feature_columns() -> list[str]:
     return [f"log_n_{s}d" for s in FEATURE_SPANS] + ["log_n_all", "log_days_since", "active_months_365d", "log_tenure", "never"]
 
 
-def _prepare(population: DataFrame, feats: DataFrame, cutoffs: list[date]) -> DataFrame:
-    cut = F.explode(F.array(*[F.lit(c.isoformat()).cast("date") for c in cutoffs])).alias("cutoff")
-    grid = population.select("site", "email", cut)
-    x = grid.join(feats, ["site", "email", "cutoff"], "left")
+def _examples(population: DataFrame, daily: DataFrame, cutoffs: list[date]) -> DataFrame:
+    """Activity features and label of every person at every cutoff.
+
+    All days of a person meet once, and leave as one row for all cutoffs.
+    """
+    days = daily.withColumn("month", F.year("day") * 12 + F.month("day")).repartition("site", "email")
+    known = days.groupBy("site", "email").agg(F.array(*[_at_cutoff(c) for c in cutoffs]).alias("known"))
+    people = population.join(known, ["site", "email"], "left").checkpoint()
+    cut = F.posexplode(F.array(*[F.lit(c.isoformat()).cast("date") for c in cutoffs])).alias("i", "cutoff")
+    x = people.select("*", cut).select("site", "email", "cutoff", F.get("known", F.col("i")).alias("known")).select("site", "email", "cutoff", "known.*")
     cols = [F.log1p(F.coalesce(F.col(f"n_{s}d"), F.lit(0))).alias(f"log_n_{s}d") for s in FEATURE_SPANS]
     cols += [
         F.log1p(F.coalesce(F.col("n_all"), F.lit(0))).alias("log_n_all"),
@@ -85,6 +82,7 @@ def _prepare(population: DataFrame, feats: DataFrame, cutoffs: list[date]) -> Da
         F.coalesce(F.col("active_months_365d"), F.lit(0)).cast("double").alias("active_months_365d"),
         F.log1p(F.coalesce(F.datediff(F.col("cutoff"), F.col("first_day")), F.lit(0))).alias("log_tenure"),
         F.col("n_all").isNull().cast("double").alias("never"),
+        F.coalesce(F.col("label"), F.lit(0.0)).alias("label"),
     ]
     return x.select("site", "email", "cutoff", *cols)
 
@@ -105,16 +103,15 @@ def next_month_activity(reservations: DataFrame, employees: DataFrame, as_of: da
     train_cutoffs = [shift_months(datetime(base.year, base.month, base.day), -k).date() for k in range(1, TRAINING_CUTOFFS + 1)]
     score_cutoff = [date.fromordinal(base.toordinal() + 1)]
 
-    train = _prepare(population, _features(daily, train_cutoffs), train_cutoffs).join(
-        _labels(daily, train_cutoffs), ["site", "email", "cutoff"], "left"
-    ).fillna(0.0, subset=["label"])
+    ensure_checkpoint_dir(reservations.sparkSession)
+    examples = _examples(population, daily, [*train_cutoffs, *score_cutoff])
+    train = examples.where(F.col("cutoff").isin(train_cutoffs))
     assembler = VectorAssembler(inputCols=_feature_columns(), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(
         stages=[assembler, scaler, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)]
     ).fit(train)
-    scoring = _prepare(population, _features(daily, score_cutoff), score_cutoff)
-    scored = model.transform(scoring)
+    scored = model.transform(examples.where(F.col("cutoff").isin(score_cutoff)))
     return scored.select("site", "email", vector_to_array("probability")[1].alias("p_active"))
 
 

@@ -4,12 +4,14 @@ truth, brute-force assignment and closed-form fits."""
 from __future__ import annotations
 
 import bisect
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from labtally.operators import models as ops
 from labtally.plans import models, summaries
+from labtally.session import ensure_checkpoint_dir
 from tests.sql_check import duckdb_rows
 
 WINDOW = "start_ts BETWEEN TIMESTAMP '2025-08-31 12:00:00' - INTERVAL 6 MONTH AND TIMESTAMP '2025-08-31 12:00:00'"
@@ -101,3 +103,22 @@ def test_forecast_is_least_squares_line(spark, data_root):
     assert [r.month for r in fc] == [date(2025, 9, 1), date(2025, 10, 1), date(2025, 11, 1)]
     for h, r in enumerate(fc, start=1):
         assert abs(r.forecast - max(0.0, intercept + slope * h)) < 1e-6
+
+
+def test_people_leave_as_one_row_for_all_cutoffs(spark):
+    cutoffs = [date(2025, 3, 31), date(2025, 2, 28), date(2024, 1, 1)]
+    days = [date(2025, 4, 29), date(2025, 3, 31), date(2025, 3, 1), date(2024, 3, 31), date(2024, 3, 30), date(2024, 2, 1), date(2020, 5, 5)]
+    daily = spark.createDataFrame([("s", "ann@x.example", d, i + 1) for i, d in enumerate(days)], "site string, email string, day date, n long")
+    people = spark.createDataFrame([("s", "ann@x.example"), ("s", "bo@x.example")], "site string, email string")
+    ensure_checkpoint_dir(spark)
+    examples = ops._examples(people, daily, cutoffs)
+    found = {(r.email[:2], r.cutoff): tuple(r[3:]) for r in examples.collect()}
+    log = np.log1p
+    for cut, end in zip(cutoffs, [date(2025, 4, 30), date(2025, 3, 28), date(2024, 2, 1)], strict=True):
+        old = [(d, i + 1, (cut - d).days) for i, d in enumerate(days) if d < cut]
+        expected = [log(sum(n for _, n, age in old if age <= span)) for span in ops.FEATURE_SPANS]
+        expected += [log(sum(n for _, n, _ in old)), log(min(age for *_, age in old)), len({(d.year, d.month) for d, _, age in old if age <= 365})]
+        expected += [log((cut - days[-1]).days), 0.0, float(any(cut <= d < end for d in days))]
+        np.testing.assert_allclose(found["an", cut], expected)
+        np.testing.assert_allclose(found["bo", cut], [0, 0, 0, 0, 0, 0, log(3650), 0, 0, 1, 0])
+    assert "Expand" not in examples._jdf.queryExecution().executedPlan().toString()
