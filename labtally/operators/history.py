@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.functions.time import epoch_seconds_to_ts, to_epoch_seconds
-from labtally.sinks.state import STATE_KEY, latest_rows
+from labtally.sinks.state import STATE_KEY
 
 STATE = ["email", "lab", "vm_name", "start_ts"]
 
@@ -46,6 +46,8 @@ def as_of(versions: DataFrame, lookups: DataFrame, keys: list[str], time: str) -
     lookup = F.struct(*[c for c in lookups.columns if c not in place]).alias("lookup")
     both = versions.select(*place, version).unionByName(lookups.select(*place, lookup), allowMissingColumns=True)
     day, order = F.to_date(time), [F.col(time), F.col("lookup").isNotNull()]
+    # Rows that come dealt by their keys are spread over the days as well.
+    both = both.repartition(*keys, day)
     in_day = Window.partitionBy(*keys, day).orderBy(*order)
     known = both.withColumns({"found": F.last("found", ignorenulls=True).over(in_day), "closes": F.lead(time).over(in_day).isNull()})
     # A day hands on its last version; the other versions have done their work.
@@ -55,20 +57,34 @@ def as_of(versions: DataFrame, lookups: DataFrame, keys: list[str], time: str) -
 
 
 def state_at_start(reservations: DataFrame) -> DataFrame:
-    """The latest version of every reservation with a start, and what was on record when it started."""
-    latest = latest_rows(reservations).where("start_ts is not null")
-    versions = reservations.distinct().select(*STATE_KEY, F.col("extracted_at").alias("at"), "email", "lab", "vm_name")
-    lookups = latest.select(*STATE_KEY, F.col("start_ts").alias("at"), "email", "lab", "vm_name")
-    found = as_of(versions, lookups, STATE_KEY, "at")
+    """The latest version of every reservation with a start, and what was on record when it started.
+
+    A start after the latest version finds that one, and a start before the first finds none.
+    The versions in between are searched only for the other reservations.
+    """
+    values = F.struct(F.col("extracted_at").alias("at"), "email", "lab", "vm_name")
+    ends = reservations.groupBy(*STATE_KEY).agg(
+        F.max_by(F.struct("start_ts", values.alias("now")), "extracted_at").alias("latest"), F.min("extracted_at").alias("first")
+    )
+    latest = ends.select(*STATE_KEY, F.col("latest.start_ts").alias("start_ts"), "latest.now", "first").where("start_ts is not null")
+    between = F.col("first").isNotNull() & (F.col("first") <= F.col("start_ts")) & (F.col("start_ts") < F.col("now.at"))
+    known = latest.where(~between).withColumn("found", F.when(F.col("now.at") <= F.col("start_ts"), F.col("now")))
+    searched = latest.where(between)
+    wanted = searched.select(*[F.col(c).alias(f"wanted_{c}") for c in STATE_KEY])
+    same_key = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in STATE_KEY]
+    versions = reservations.join(wanted, same_key, "left_semi").select(*STATE_KEY, "email", "lab", "vm_name", F.col("extracted_at").alias("at"))
+    found = as_of(versions, searched.select(*STATE_KEY, F.col("start_ts").alias("at"), "now"), STATE_KEY, "at").withColumnRenamed("at", "start_ts")
+    columns = [*STATE_KEY, "start_ts", "now", F.struct(*[f"found.{c}" for c in ("at", "email", "lab", "vm_name")]).alias("found")]
+    both = known.select(*columns).unionByName(found.select(*columns))
     then = {"email": "email_at_start", "lab": "lab_at_start", "vm_name": "vm_at_start"}
-    same = [F.col(c).eqNullSafe(F.col(f"found.{c}")) for c in then]
-    return found.select(
+    same = [F.col(f"now.{c}").eqNullSafe(F.col(f"found.{c}")) for c in then]
+    return both.select(
         *STATE_KEY,
-        F.col("at").alias("start_ts"),
-        *then,
+        "start_ts",
+        *[F.col(f"now.{c}").alias(c) for c in then],
         F.col("found.at").alias("known_at"),
         *[F.col(f"found.{c}").alias(name) for c, name in then.items()],
-        (F.col("found").isNotNull() & ~(same[0] & same[1] & same[2])).alias("changed_since"),
+        (F.col("found.at").isNotNull() & ~(same[0] & same[1] & same[2])).alias("changed_since"),
     )
 
 

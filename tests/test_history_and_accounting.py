@@ -73,6 +73,17 @@ def test_state_at_start_matches_brute_force(reservations, rows):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_versions_are_searched_only_for_starts_between_them(spark, monkeypatch):
+    at = [MIDNIGHT + timedelta(days=d) for d in range(5)]
+    made = [(number, site, "ann@x.example", "a", f"v{i}", start, at[i]) for number, site, start in [(1, None, at[2]), (2, "s0", at[4]), (3, "s0", at[0])] for i in (1, 3)]
+    searched = []
+    as_of = history.as_of
+    monkeypatch.setattr(history, "as_of", lambda versions, *rest: searched.extend(versions.collect()) or as_of(versions, *rest))
+    found = {r.reservation_id: (r.known_at, r.vm_at_start, r.changed_since) for r in history.state_at_start(spark.createDataFrame(made, RESERVATIONS_SCHEMA)).collect()}
+    assert found == {1: (at[1], "v1", True), 2: (at[3], "v3", False), 3: (None, None, False)}
+    assert {r.reservation_id for r in searched} == {1}
+
+
 def test_peak_load_matches_brute_force(reservations, rows):
     starts = defaultdict(list)
     for all_ in versions(rows).values():
