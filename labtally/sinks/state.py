@@ -49,7 +49,7 @@ class CurrentStateTable:
     Loading a batch that is already committed changes nothing; rows equal in
     ``(reservation_id, extracted_at)`` are identical, so a batch delivered
     again under another number changes nothing either.  Reads take the newest
-    compacted snapshot plus every batch committed after it and keep, per
+    compacted snapshot plus every batch committed after it, as it came, and keep, per
     ``(site, reservation_id)``, the row with the greatest ``extracted_at``.
     Every ``compact_every`` batches the table folds itself into a new
     snapshot, so a read never has to merge more than that many batches.
@@ -76,7 +76,7 @@ class CurrentStateTable:
         if unit in self.batches.committed_units():
             return False
         location = self.batches.new_location("data", unit)
-        latest_rows(rows.select(*RESERVATIONS_SCHEMA.fieldNames())).write.parquet(location)
+        rows.select(*RESERVATIONS_SCHEMA.fieldNames()).write.parquet(location)
         self.batches.record(unit, location)
         if self.compact_every and len(self._open_batches()[1]) >= self.compact_every:
             self.compact()

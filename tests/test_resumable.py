@@ -7,10 +7,12 @@ import os
 import tempfile
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from labtally.plans.lake import backfill_monthly_reports
 from labtally.plans.reports import multi_site_usage_report
+from labtally.sinks import state
 from labtally.sinks.commits import CommitLog
 from labtally.sinks.state import CurrentStateTable
 from labtally.spec import RESERVATIONS_SCHEMA
@@ -83,6 +85,15 @@ def test_current_state_upserts_and_ignores_redelivery(spark):
     }
 
 
+def test_a_batch_is_stored_without_a_shuffle(spark, monkeypatch):
+    early, late = (datetime(2025, 1, d) for d in (1, 2))
+    table = CurrentStateTable(spark, _root("plain"))
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "latest_rows", lambda rows: pytest.fail("rows are compared while a batch is loaded"))
+        table.load_batch(0, _batch(spark, [(1, "s", "a@x.example", "L", vm, early, at) for vm, at in (("v2", late), ("v1", early))]))
+    assert [(r.vm_name, r.extracted_at) for r in table.current().collect()] == [("v2", late)]
+
+
 def test_a_batch_with_a_lower_number_is_read_after_compaction(spark):
     # Made-up extracts that arrive out of order.
     row = lambda i: [(i, "s", "a@x", "L1", "v1", datetime(2025, 1, 1), datetime(2025, 1, i))]
