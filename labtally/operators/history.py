@@ -22,9 +22,10 @@ def version_history(reservations: DataFrame) -> DataFrame:
     Versions that follow each other with equal values are one state; a state that
     returns is a new one.  ``valid_to`` is null for the current state.
     """
-    versions = reservations.distinct().select(*STATE_KEY, F.struct(*STATE).alias("state"), "extracted_at")
-    in_day = Window.partitionBy(*STATE_KEY, F.to_date("extracted_at")).orderBy("extracted_at")
-    in_all = Window.partitionBy(*STATE_KEY).orderBy("extracted_at")
+    versions = reservations.select(*STATE_KEY, F.struct(*STATE).alias("state"), "extracted_at")
+    # Repeated rows lie side by side in this order, and so count as one state.
+    in_day = Window.partitionBy(*STATE_KEY, F.to_date("extracted_at")).orderBy("extracted_at", "state")
+    in_all = Window.partitionBy(*STATE_KEY).orderBy("extracted_at", "state")
     changed = ~F.col("state").eqNullSafe(F.col("before"))
     # The first version of a day always passes, to be compared with the day before.
     of_day = versions.withColumn("before", F.lag("state").over(in_day)).where(changed)

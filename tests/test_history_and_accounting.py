@@ -73,6 +73,12 @@ def test_state_at_start_matches_brute_force(reservations, rows):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_version_history_moves_every_version_twice_at_most(reservations):
+    plan = history.version_history(reservations)._jdf.queryExecution().executedPlan().toString()
+    # The cached rows' own plan is printed below their scan.
+    assert plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 2
+
+
 def test_versions_are_searched_only_for_starts_between_them(spark, monkeypatch):
     at = [MIDNIGHT + timedelta(days=d) for d in range(5)]
     made = [(number, site, "ann@x.example", "a", f"v{i}", start, at[i]) for number, site, start in [(1, None, at[2]), (2, "s0", at[4]), (3, "s0", at[0])] for i in (1, 3)]
