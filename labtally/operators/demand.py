@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from labtally.functions.text import normalise_label
 from labtally.functions.time import to_epoch_seconds
+from labtally.session import ensure_checkpoint_dir
 from labtally.sinks.state import latest_rows
 from labtally.spec import Catalogue
 
+#: Slices of time that one pass goes through when neighbours are looked for.
+SLICES_IN_PERIOD = 48
+
 
 def peak_load(reservations: DataFrame, catalogue: Catalogue, minutes: int = 60) -> DataFrame:
     """Per site and category, the most reservations that start within ``minutes`` of one another, and when.
@@ -43,31 +47,47 @@ def peak_load(reservations: DataFrame, catalogue: Catalogue, minutes: int = 60)
     return highest.select(*group, F.col("peak.start_ts").alias("peak_start"), (-F.col("peak.less")).alias("peak_reservations"))
 
 
+def _near_another(rows: DataFrame, place: list[str], minutes: int) -> DataFrame:
+    """The ``rows`` that start at most ``minutes`` from the row before or after them in their ``place``.
+
+    Slices are gathered into periods, each with the slice before and the one after it, so
+    one pass through a period sees both neighbours of all its own rows.
+    """
+    own, earlier, later = (F.floor((F.col("slice") + step) / SLICES_IN_PERIOD) for step in (0, -1, 1))
+    placed = rows.select("*", own.alias("own"), F.explode(F.array_distinct(F.array(own, earlier, later))).alias("period"))
+    in_time = Window.partitionBy(*place, "period").orderBy("start_ts")
+    span = F.make_dt_interval(mins=F.lit(minutes))
+    seen = placed.withColumns({"before": F.lag("start_ts").over(in_time), "after": F.lead("start_ts").over(in_time)})
+    near = (F.col("start_ts") <= F.col("before") + span) | (F.col("after") <= F.col("start_ts") + span)
+    return seen.where((F.col("own") == F.col("period")) & near).select(*rows.columns)
+
+
 def double_bookings(reservations: DataFrame, minutes: int = 30) -> DataFrame:
     """Pairs of reservations of one machine by different people that start at most ``minutes`` apart.
 
-    Time is cut into slices of ``minutes``, so a pair lies in one slice or in two that
-    follow each other.  People who meet there are found first; then only their
-    reservations are paired.  A person's many reservations are never compared with each other.
+    Most reservations have no other near them and are left out first.  Time is cut into
+    slices of ``minutes``, so a pair lies in one slice or in two that follow each other.
+    People who meet there are found next; then only their reservations are paired.  A
+    person's many reservations are never compared with each other.
     """
+    ensure_checkpoint_dir(reservations.sparkSession)
     width = minutes * 60
     place = ["site", "vm_name"]
     current = latest_rows(reservations).where("start_ts is not null and vm_name is not null and email is not null")
     rows = current.select(*place, F.floor(to_epoch_seconds(F.col("start_ts")) / width).alias("slice"), "email", "reservation_id", "start_ts")
-    people = rows.select(*place, "slice", "email").distinct()
-    second = people.select(*place, F.col("slice").alias("second_slice"), F.col("email").alias("second_email"))
+    rows = _near_another(rows, place, minutes).withColumn("person", normalise_label(F.col("email"))).where("person != ''").checkpoint()
+    people = rows.select(*place, "slice", "person").distinct()
+    second = people.select(*place, F.col("slice").alias("second_slice"), F.col("person").alias("second_person"))
     # Someone also meets those of the slice before.
     second = second.withColumn("slice", F.explode(F.array("second_slice", F.col("second_slice") - 1)))
-    meetings = people.withColumnRenamed("email", "first_email").join(second, [*place, "slice"]).where("first_email != second_email")
-    one, other = normalise_label(F.col("first_email")), normalise_label(F.col("second_email"))
-    meetings = meetings.withColumns({"one": one, "other": other}).where("one != other and one != '' and other != ''").drop("one", "other")
+    meetings = people.withColumnRenamed("person", "first_person").join(second, [*place, "slice"]).where("first_person != second_person")
 
     def side(name: str, slice_: str) -> DataFrame:
-        renamed = {"slice": slice_, "email": f"{name}_email", "reservation_id": f"{name}_id", "start_ts": f"{name}_start"}
+        renamed = {"slice": slice_, "person": f"{name}_person", "email": f"{name}_email", "reservation_id": f"{name}_id", "start_ts": f"{name}_start"}
         return rows.withColumnsRenamed(renamed)
 
-    pairs = meetings.join(side("first", "slice"), [*place, "slice", "first_email"])
-    pairs = pairs.join(side("second", "second_slice"), [*place, "second_slice", "second_email"])
+    pairs = meetings.join(side("first", "slice"), [*place, "slice", "first_person"])
+    pairs = pairs.join(side("second", "second_slice"), [*place, "second_slice", "second_person"])
     in_order = F.struct("first_start", "first_id") < F.struct("second_start", "second_id")
     close = F.col("second_start") <= F.col("first_start") + F.make_dt_interval(mins=F.lit(minutes))
     return pairs.where(in_order & close).select(

@@ -117,6 +117,18 @@ def test_double_bookings_match_brute_force(reservations, rows):
     assert expected and len(found) == len(expected) and set(found) == expected
 
 
+def test_only_reservations_near_another_are_searched_for_double_bookings(spark, monkeypatch):
+    # Minutes from midnight, where a new period begins: 0 and 3000 are alone on their machines.
+    starts = {"v0": [-45, -15, 15, 60, 91, 3000], "v1": [0], "v2": [-1500, -1470]}
+    made = [(i, "s0", f"p{i}@x.example", "a", vm, MIDNIGHT + timedelta(minutes=m), MIDNIGHT) for i, (vm, m) in enumerate((vm, m) for vm, all_ in starts.items() for m in all_)]
+    searched = []
+    near_another = demand._near_another
+    monkeypatch.setattr(demand, "_near_another", lambda *args: (found := near_another(*args), searched.extend(found.collect()))[0])
+    found = {(r.first_id, r.second_id) for r in demand.double_bookings(spark.createDataFrame(made, RESERVATIONS_SCHEMA)).collect()}
+    assert found == {(0, 1), (1, 2), (7, 8)}
+    assert sorted(r.reservation_id for r in searched) == [0, 1, 2, 7, 8]
+
+
 ROSTER = [("s0", e, n, None, "APAC", None) for e, n in [
     ("ann@x.example", "Ann Lee"), ("Bo@x.example", "Bo Straße"), ("bO@x.example", "Bo Strasse"), ("di@x.example", "Di"), (" ", "Ed"), (None, "Fay"), ("gus@x.example", "Ann Leeds"),
 ]]
