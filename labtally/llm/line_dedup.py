@@ -26,6 +26,8 @@ SHINGLE = 6
 THRESHOLD = 0.8
 #: 16 bands of 6 values find a pair at the threshold with a chance of 0.992, and seldom bring others together.
 BANDS, ROWS = 16, 6
+#: Lines are hashed so many characters at a time, which then stay in a core's cache.
+CHARS_AT_ONCE = 1 << 17
 #: Size of the filter for lines that may be similar to another: 4 MB.
 FILTER_BITS = 1 << 25
 
@@ -40,7 +42,7 @@ def _line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     multipliers, offsets = permutations(BANDS * ROWS)
     for batch in batches:
         items, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-        for start, block in blocks(batch.column(1).take(pa.array(first)).to_pylist()):
+        for start, block in blocks(batch.column(1).take(pa.array(first)).to_pylist(), CHARS_AT_ONCE):
             buckets = band_buckets(min_hashes(*char_shingles(block, SHINGLE), multipliers, offsets), BANDS)
             item = np.repeat(items[start : start + len(block)], BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel().view(np.int64)), pa.array(item)], ["bucket", "item"])

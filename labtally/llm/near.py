@@ -36,8 +36,8 @@ def tiles(keys: DataFrame, block: int = BLOCK) -> DataFrame:
     ``keys`` has ``(bucket, item)``, in any number of copies.  Buckets with the same items as
     another are left out; the one with the lowest number stays.
     """
-    several = keys.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last")
-    members = keys.join(several.select("bucket").hint("shuffle_hash"), "bucket").distinct()
+    in_order = keys.select("bucket", "item").repartition("bucket").sortWithinPartitions("bucket")
+    members = in_order.mapInArrow(in_company, "bucket long not null, item long not null").repartition("bucket").distinct()
     contents = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("item").alias("first"),
@@ -56,6 +56,24 @@ def tiles(keys: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
+def in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``(bucket, item)`` rows in the order of buckets, those whose bucket holds several items.
+
+    Every such item comes out at least once, and one batch is held at a time, however large a bucket is.
+    """
+    bucket = item = np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last row goes on to the next batch, where its bucket may meet another item.
+        bucket = np.append(bucket[-1:], batch.column(0).to_numpy())
+        item = np.append(item[-1:], batch.column(1).to_numpy())
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        several = np.minimum.reduceat(item, starts) != np.maximum.reduceat(item, starts)
+        kept = np.repeat(several, np.diff(np.append(starts, len(bucket))))
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), pa.array(item[kept])], ["bucket", "item"])
+
+
 def by_tile(rows: DataFrame, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Run ``work`` on tables that hold whole tiles, in the order of tile and item."""
 

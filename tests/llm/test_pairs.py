@@ -3,9 +3,11 @@
 import itertools
 import re
 
+import pyarrow as pa
 import pytest
 
 from labtally.llm import fingerprint, line_dedup, ngram_join
+from labtally.llm.near import in_company
 
 BASE = [f"word{i} plain text number {i * 7}" for i in range(12)]
 
@@ -131,3 +133,12 @@ def test_line_dedup_keeps_columns_named_like_its_own(spark):
     found = line_dedup.dedup_lines(docs)
     assert found.columns == ["doc_id", "text", "lines", "removed", "rest", "lines_removed", "lines_left"]
     assert tuple(found.first()) == (1, "a line", 8, "r", "w", 1, 1)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_items_alone_in_their_bucket_are_left_out_in_one_pass(size):
+    buckets = {-5: [7], 1: [4, 4, 4, 4, 4], 2: [9, 9, 9, 9, -9, 9, 3], 3: [1, 2], 8: [6, 6]}
+    rows = [{"bucket": bucket, "item": item} for bucket, items in buckets.items() for item in items]
+    batches = [pa.RecordBatch.from_pylist(rows[i : i + size]) for i in range(0, len(rows), size)]
+    found = {(r["bucket"], r["item"]) for batch in in_company(iter([batches[0][:0], *batches])) for r in batch.to_pylist()}
+    assert found == {(2, 9), (2, -9), (2, 3), (3, 1), (3, 2)}
